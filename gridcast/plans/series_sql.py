@@ -113,28 +113,38 @@ WINDOW w4 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 4 PRECEDING AND 1
 """
 
 HORIZON_TARGETS_SQL = f"""{BASE},
-steps AS (SELECT unnest(range(1, 97)) AS h)
-SELECT o.series_id, o.ts AS origin_ts, CAST(s.h AS INTEGER) AS h, t.value AS y_true
-FROM grid o, steps s, grid t
-WHERE o.rn + 96 <= o.nrows - 1 AND t.series_id = o.series_id AND t.rn = o.rn + s.h
+steps AS (SELECT unnest(range(1, 97)) AS h),
+wanted AS (
+  SELECT o.series_id, o.ts AS origin_ts, s.h, o.rn + s.h AS target_rn
+  FROM grid o CROSS JOIN steps s WHERE o.rn + 96 <= o.nrows - 1
+)
+SELECT w.series_id, w.origin_ts, CAST(w.h AS INTEGER) AS h, t.value AS y_true
+FROM wanted w JOIN grid t ON t.series_id = w.series_id AND t.rn = w.target_rn
 """
 
 SEASONAL_NAIVE_SQL = f"""{BASE},
 steps AS (SELECT unnest(range(1, 97)) AS h),
-origins AS (SELECT * FROM grid WHERE ts >= TIMESTAMP '2023-05-01 00:00:00' AND rn + 96 <= nrows - 1)
-SELECT o.series_id, o.ts AS origin_ts, CAST(s.h AS INTEGER) AS h, p.value AS y_naive
-FROM origins o CROSS JOIN steps s
-LEFT JOIN grid p ON p.series_id = o.series_id AND p.rn = o.rn + s.h - 672
+wanted AS (
+  SELECT o.series_id, o.ts AS origin_ts, s.h, o.rn + s.h - 672 AS naive_rn
+  FROM grid o CROSS JOIN steps s
+  WHERE o.ts >= TIMESTAMP '2023-05-01 00:00:00' AND o.rn + 96 <= o.nrows - 1
+)
+SELECT w.series_id, w.origin_ts, CAST(w.h AS INTEGER) AS h, p.value AS y_naive
+FROM wanted w LEFT JOIN grid p ON p.series_id = w.series_id AND p.rn = w.naive_rn
 """
 
 NAIVE_HORIZON_ERROR_SQL = f"""{BASE},
 steps AS (SELECT unnest(range(1, 97)) AS h),
-origins AS (SELECT * FROM grid WHERE ts >= TIMESTAMP '2023-05-01 00:00:00' AND rn < nrows - 96),
+wanted AS (
+  SELECT o.series_id, s.h, o.rn + s.h AS target_rn, o.rn + s.h - 672 AS naive_rn
+  FROM grid o CROSS JOIN steps s
+  WHERE o.ts >= TIMESTAMP '2023-05-01 00:00:00' AND o.rn < o.nrows - 96
+),
 pairs AS (
-  SELECT o.series_id, s.h, t.value AS target, p.value AS naive
-  FROM origins o CROSS JOIN steps s
-  JOIN grid t ON t.series_id = o.series_id AND t.rn = o.rn + s.h
-  LEFT JOIN grid p ON p.series_id = o.series_id AND p.rn = o.rn + s.h - 672
+  SELECT w.series_id, w.h, t.value AS target, p.value AS naive
+  FROM wanted w
+  JOIN grid t ON t.series_id = w.series_id AND t.rn = w.target_rn
+  LEFT JOIN grid p ON p.series_id = w.series_id AND p.rn = w.naive_rn
 )
 SELECT series_id, CAST(h AS INTEGER) AS h, count(*) AS n, avg(abs(naive - target)) AS mae
 FROM pairs WHERE naive IS NOT NULL AND target IS NOT NULL GROUP BY series_id, h
