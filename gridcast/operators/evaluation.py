@@ -314,3 +314,32 @@ def compare_by_period(backtest: DataFrame, align: str = "origin") -> DataFrame:
         "mean_model",
         "mean_naive",
     )
+
+
+def publisher_forecast_error(current: DataFrame) -> DataFrame:
+    """How good the feed's own day-ahead and same-day forecasts are, per series.
+
+    Each forecast is scored against the current reading of its slot; a slot
+    counts for a forecast when both are present (NaN counts as missing).
+    """
+    value = F.col("value")
+    rows = current.select(
+        "series_id",
+        value,
+        F.nanvl("forecast_day_ahead", F.lit(None).cast("double")).alias("_da"),
+        F.nanvl("forecast_same_day", F.lit(None).cast("double")).alias("_sd"),
+    )
+    da_err = F.when(value.isNotNull(), F.abs(F.col("_da") - value))
+    sd_err = F.when(value.isNotNull(), F.abs(F.col("_sd") - value))
+    agg = rows.groupBy("series_id").agg(
+        F.count(da_err).alias("n_day_ahead"),
+        F.avg(da_err).alias("mae_day_ahead"),
+        F.count(sd_err).alias("n_same_day"),
+        F.avg(sd_err).alias("mae_same_day"),
+        F.avg(F.when(F.col("_da").isNotNull() | F.col("_sd").isNotNull(), value)).alias("mean_value"),
+    )
+    return agg.select(
+        "*",
+        percent_of("mae_day_ahead", "mean_value").alias("rel_mae_day_ahead"),
+        percent_of("mae_same_day", "mean_value").alias("rel_mae_same_day"),
+    )

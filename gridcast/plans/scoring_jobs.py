@@ -127,3 +127,8 @@ def save_forecast_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "series_id", "model", "origin_ts", "h", "target_ts", "y_pred", "y_true"
     )
 
+
+
+def publisher_forecast_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the feed's own day-ahead and same-day forecasts against the current readings."""
+    return ev.publisher_forecast_error(current_readings(read_feed(spark, data_dir)))

@@ -4,7 +4,7 @@ Each constant computes the same table as the job of the same name in
 :mod:`gridcast.plans.scoring_jobs`, with row numbers and self-joins.
 """
 
-from gridcast.plans.series_sql import BASE
+from gridcast.plans.series_sql import BASE, CURRENT_CTE
 
 #: Current forecasts, origin numbering, aligned pairs (with last week's value) and trimmed pairs.
 FORECAST_CTES = """,
@@ -131,3 +131,22 @@ SELECT c.series_id, c.model, c.origin_ts, c.h, c.origin_ts + to_minutes(CAST(c.h
        c.y_pred, r.value AS y_true
 FROM cf c LEFT JOIN current r ON r.series_id = c.series_id AND r.ts = c.origin_ts + to_minutes(CAST(c.h * 15 AS BIGINT))
 """
+
+PUBLISHER_FORECAST_ERROR_SQL = f"""WITH {CURRENT_CTE},
+r AS (
+  SELECT series_id, value,
+         CASE WHEN isnan(forecast_day_ahead) THEN NULL ELSE forecast_day_ahead END AS da,
+         CASE WHEN isnan(forecast_same_day) THEN NULL ELSE forecast_same_day END AS sd
+  FROM current
+),
+a AS (
+  SELECT series_id,
+         count(abs(da - value)) AS n_day_ahead, avg(abs(da - value)) AS mae_day_ahead,
+         count(abs(sd - value)) AS n_same_day, avg(abs(sd - value)) AS mae_same_day,
+         avg(CASE WHEN da IS NOT NULL OR sd IS NOT NULL THEN value END) AS mean_value
+  FROM r GROUP BY series_id
+)
+SELECT *, CASE WHEN mean_value <> 0 THEN 100 * mae_day_ahead / mean_value END AS rel_mae_day_ahead,
+          CASE WHEN mean_value <> 0 THEN 100 * mae_same_day / mean_value END AS rel_mae_same_day
+FROM a
+"""

@@ -27,6 +27,7 @@ CASES = [
      ["series_id", "model", "grain", "year", "week", "day", "hour"]),
     ("validate_backtest", sj.validate_backtest_job, sq.VALIDATE_BACKTEST_SQL, ["series_id", "model", "align"]),
     ("save_forecast_bundle", sj.save_forecast_bundle_job, sq.SAVE_FORECAST_BUNDLE_SQL, FK),
+    ("publisher_forecast_error", sj.publisher_forecast_error_job, sq.PUBLISHER_FORECAST_ERROR_SQL, ["series_id"]),
 ]
 
 
