@@ -72,4 +72,8 @@ def spread_over_blocks(
         out = out.withColumn("_block", F.col("_home"))
     else:
         out = out.withColumn("_block", F.explode(F.array_compact(F.array(*targets))))
+    # An input already partitioned by the series key would satisfy the window
+    # as it is and keep each series in one task; the explicit exchange on
+    # (keys, block) is what spreads one long series over many tasks.
+    out = out.repartition(*[F.col(k) for k in keys], F.col("_block"))
     return Blocked(out, Window.partitionBy(*keys, "_block").orderBy(ts))
