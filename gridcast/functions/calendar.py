@@ -81,7 +81,7 @@ def cyclic_columns(ts: str | Column = "ts", day_basis: str = "month") -> dict[st
     """Sine and cosine of ``2*pi*x/p`` for hour (24), day (365), minute (60), weekday (7).
 
     ``day_basis="month"`` feeds the day of the month into the 365-day cycle,
-    which is how the original feature set was defined; ``"year"`` uses the
+    which is how the model features are defined; ``"year"`` uses the
     day of the year instead.
     """
     t = _c(ts)
@@ -122,3 +122,14 @@ def shift_slots(ts: str | Column, slots: int | Column) -> Column:
     t = _c(ts)
     k = slots if isinstance(slots, Column) else F.lit(slots)
     return t + F.make_dt_interval(F.lit(0), F.lit(0), k * SLOT_MINUTES)
+
+
+def timestamp_from_parts(
+    year: str | Column = "year",
+    month: str | Column = "month",
+    day: str | Column = "day",
+    hour: str | Column = "hour",
+    minute: str | Column = "minute",
+) -> Column:
+    """Rebuild the zone-less timestamp from calendar part columns (null when they do not form one)."""
+    return F.try_make_timestamp_ntz(_c(year), _c(month), _c(day), _c(hour), _c(minute), F.lit(0))

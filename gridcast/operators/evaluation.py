@@ -189,7 +189,7 @@ def stitch_forecasts(current: DataFrame, w: int = 4, horizon: int = HORIZON) ->
     Origins are numbered from 0 per series and model; origins 0, w, 2w, ...
     keep steps 1..w, so position ``origin_no + h - 1`` runs without gaps.  A
     last group may be partial.  ``ts_origin`` is origin + (h-1) quarter hours
-    (the slot the original evaluation scored against), ``ts_target`` origin
+    (the slot the hourly backtest has always been scored at), ``ts_target`` origin
     + h quarter hours (the slot actually forecast).
     """
     if w > horizon:

@@ -229,3 +229,29 @@ SELECT series_id, count(*) AS n_rows,
   count(*) FILTER (WHERE ts < TIMESTAMP '2023-05-01 00:00:00' AND (next_value IS NULL OR rn >= nrows - 96)) AS n_no_first_target
 FROM filled GROUP BY series_id
 """
+
+#: The 96 future values of a row, or 96 nulls when fewer than 96 rows follow.
+TARGETS_EXPR = (
+    "CASE WHEN lead(ts, 96) OVER w IS NOT NULL THEN ["
+    + ", ".join(f"lead(value, {h}) OVER w" for h in range(1, 97))
+    + "] ELSE list_resize(CAST([] AS DOUBLE[]), 96) END"
+)
+
+TRAINING_TABLE_SQL = f"""{BASE},
+lagged AS (
+  SELECT g.*, lag(value, 1) OVER w AS value_lag_1, lag(value, 4) OVER w AS value_lag_4,
+         lag(value, 96) OVER w AS value_lag_96, lag(value, 672) OVER w AS value_lag_672,
+         CASE WHEN count(value) OVER w4 = 4 THEN avg(value) OVER w4 END AS value_rollmean_4,
+         CASE WHEN count(value) OVER w96 = 96 THEN avg(value) OVER w96 END AS value_rollmean_96,
+         {TARGETS_EXPR} AS targets
+  FROM grid g
+  WINDOW w AS (PARTITION BY series_id ORDER BY ts),
+         w4 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+         w96 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 96 PRECEDING AND 1 PRECEDING)
+)
+SELECT series_id, ts, CASE WHEN ts >= TIMESTAMP '2023-05-01 00:00:00' THEN 'test' ELSE 'train' END AS set,
+  value, {CALENDAR_EXPRS}, {FLAG_EXPRS},
+  value_lag_1, value_lag_4, value_lag_96, value_lag_672, value_rollmean_4, value_rollmean_96, {CYCLIC_EXPRS},
+  targets
+FROM lagged
+"""

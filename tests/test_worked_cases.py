@@ -190,3 +190,13 @@ def test_calendar_edges(spark):
     got = df.select("ts", *[cols[n].alias(n) for n in names]).orderBy("ts").collect()
     for row, want in zip(got, CALENDAR_EDGES):
         assert tuple(row[n] for n in names) == want[1:], row
+
+
+def test_timestamp_from_parts_round_trip(spark):
+    from gridcast.functions.calendar import timestamp_from_parts
+
+    df = spark.createDataFrame([("a", r[0], 1.0) for r in CALENDAR_EDGES], SCHEMA)
+    cols = calendar_columns("ts")
+    parts = df.select("ts", *[cols[n].alias(n) for n in ("year", "month", "day", "hour", "minute")])
+    back = parts.select("ts", timestamp_from_parts().alias("rebuilt"))
+    assert all(r.ts == r.rebuilt for r in back.collect())
