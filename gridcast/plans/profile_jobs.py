@@ -37,14 +37,17 @@ def filled_grid(feed: DataFrame, start: str | None = None, end: str | None = Non
 
 
 def profile_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean load per series, year and month."""
     return pr.profile_monthly(filled_grid(read_feed(spark, data_dir)))
 
 
 def profile_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every whole week touching each month."""
     return pr.profile_weekly(filled_grid(read_feed(spark, data_dir)))
 
 
 def profile_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean load of April by year, week of month and weekday."""
     return pr.profile_weekday(filled_grid(read_feed(spark, data_dir)), month=4)
 
 
@@ -55,28 +58,34 @@ def profile_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_intraday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw readings of the 17th of each month of 2022 against fractional hour."""
     grid = filled_grid(read_feed(spark, data_dir), "2022-01-01 00:00:00", "2023-01-01 00:00:00")
     return pr.profile_intraday(grid, year=2022, day=17)
 
 
 def zone_load_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quarter-hour load series per supply zone."""
     return zn.zone_load_rollup(current_readings(read_feed(spark, data_dir)), read_zones(spark, data_dir))
 
 
 def zone_profile_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and peak zone load per year and month."""
     rollup = zn.zone_load_rollup(current_readings(read_feed(spark, data_dir)), read_zones(spark, data_dir))
     return zn.zone_profile_monthly(rollup)
 
 
 def catalog_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series missing from the register or the feed, and zones that disagree."""
     return zn.catalog_reconciliation(read_feed(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def approx_series_per_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct delivering series per zone and month, with exact row counts."""
     return zn.approx_series_per_zone(read_feed(spark, data_dir))
 
 
 def approx_hourly_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th load percentiles per series and hour of day."""
     return pr.approx_hourly_quantiles(current_readings(read_feed(spark, data_dir)))
 
 
@@ -120,4 +129,5 @@ def exploration_profiles(spark: SparkSession, feed: DataFrame, out_dir: str) ->
 
 
 def exploration_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap list, period means and the six profile tables, written as one exploration run."""
     return exploration_profiles(spark, read_feed(spark, data_dir), fresh_dir(spark, "exploration"))

@@ -31,44 +31,54 @@ def _pairs(spark: SparkSession, data_dir: str, trim: int = HORIZON) -> DataFrame
 
 
 def latest_forecast_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved forecasts resolved to the latest run per series, model, origin and step."""
     return ev.current_forecasts(read_forecasts(spark, data_dir))
 
 
 def trim_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current forecasts without each series-model's 96 latest origins."""
     current = ev.current_forecasts(read_forecasts(spark, data_dir))
     return ev.trim_tail(current).select(*ev.FORECAST_KEYS, "y_pred")
 
 
 def align_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current forecast paired with the actual value of its target slot."""
     current, grid = _inputs(spark, data_dir)
     return ev.align_forecasts(current, grid).select(*ev.FORECAST_KEYS, "y_pred", "y_true")
 
 
 def mae_overall_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast MAE per series and model over all origins and steps."""
     return ev.mae_overall(_pairs(spark, data_dir))
 
 
 def mae_by_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast MAE per series, model and step."""
     return ev.mae_by_horizon(_pairs(spark, data_dir))
 
 
 def relative_mae_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast MAE as a percentage of the mean actual load."""
     return ev.relative_mae(_pairs(spark, data_dir))
 
 
 def error_reduction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error against last week's value on identical pairs."""
     return ev.error_reduction(_pairs(spark, data_dir))
 
 
 def horizon_error_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and naive MAE per step, pooled over all series."""
     return ev.horizon_error_curves(_pairs(spark, data_dir))
 
 
 def zone_mae_by_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per supply zone, model and step."""
     return ev.zone_mae_by_horizon(_pairs(spark, data_dir))
 
 
 def stitch_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first hour of every fourth origin chained into one production-style forecast."""
     return ev.stitch_forecasts(ev.current_forecasts(read_forecasts(spark, data_dir)))
 
 
@@ -78,10 +88,12 @@ def _backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stitched forecast, actual and last week's value per backtest slot and alignment."""
     return _backtest(spark, data_dir)
 
 
 def backtest_mae_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE of the stitched forecast over the whole backtest, and as a percentage of load."""
     return ev.backtest_mae(_backtest(spark, data_dir))
 
 
@@ -91,6 +103,7 @@ def time_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual, model and naive values by week, day and hour of the backtest."""
     return ev.compare_by_period(_backtest(spark, data_dir))
 
 

@@ -44,43 +44,52 @@ def merge_series_deliveries_job(spark: SparkSession, data_dir: str, cutover: str
 
 
 def regularize_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series on its complete quarter-hour grid with the current value of each slot."""
     return regularize_grid(read_feed(spark, data_dir))
 
 
 def grid_completeness_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: span, undelivered slots, empty values, exact repeats and revised slots."""
     return grid_completeness_report(read_feed(spark, data_dir))
 
 
 def missing_slot_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of consecutive slots without a usable value, per series."""
     return missing_slot_runs(read_feed(spark, data_dir))
 
 
 def seasonal_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps filled once from the same slot one week earlier."""
     grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
     return win.seasonal_fill(grid)
 
 
 def seasonal_fill_until_stable_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps filled from the nearest earlier week that has a value."""
     grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
     return win.seasonal_fill_until_stable(grid)
 
 
 def lag_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values 1, 4, 96 and 672 quarter hours earlier on every grid row."""
     grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
     return win.with_lags(grid)
 
 
 def rolling_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the previous hour and of the previous day, the current slot excluded."""
     grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
     return win.with_rolling_means(grid).drop("value")
 
 
 def horizon_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 96 future values of every origin with a full horizon, in long form."""
     grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
     return win.horizon_targets_long(grid)
 
 
 def seasonal_naive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-slot-last-week forecasts for every test origin and step."""
     grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
     return win.seasonal_naive(grid)
 
@@ -92,23 +101,28 @@ def naive_horizon_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts and flags of every grid slot."""
     return feat.calendar_features(regularize_grid(read_feed(spark, data_dir)))
 
 
 def cyclic_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sine and cosine encodings of hour, day, minute and weekday."""
     return feat.cyclic_encoding(regularize_grid(read_feed(spark, data_dir)))
 
 
 def temporal_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 28 model features of every grid slot."""
     grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
     return feat.temporal_features(grid)
 
 
 def period_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six period means of the series added to every grid row."""
     return feat.period_means(regularize_grid(read_feed(spark, data_dir)))
 
 
 def split_by_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train or test label of every grid slot."""
     return feat.split_by_time(regularize_grid(read_feed(spark, data_dir)))
 
 
@@ -149,5 +163,6 @@ def missing_report(grid: DataFrame, split_ts: str = SPLIT_TS, horizon: int = HOR
 
 
 def missing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: slots still missing after the weekly fill, and training rows without a first target."""
     grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
     return missing_report(grid)
