@@ -17,7 +17,9 @@ from gridcast.operators.grid import grid_completeness_report, missing_slot_runs,
 from gridcast.operators.naive import naive_error_by_horizon
 from gridcast.operators.profiles import calendar_slice
 from gridcast.sources import feed as feed_ops
-from gridcast.sources.tables import read_feed
+from gridcast.sources.tables import fresh_dir, read_feed
+from gridcast.streaming.changelog import write_epoch
+from gridcast.streaming.feed_stream import clean_series_table
 
 
 def current_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,22 +27,37 @@ def current_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.current_readings(read_feed(spark, data_dir))
 
 
-def merge_series_deliveries_job(spark: SparkSession, data_dir: str, cutover: str = "2023-01-01 00:00:00") -> DataFrame:
-    """Build the clean table from the initial load, then merge every later delivery into it.
+def merge_deliveries(
+    spark: SparkSession, feed: DataFrame, table_root: str, cutover: str = "2023-01-01 00:00:00"
+) -> DataFrame:
+    """Keep a clean table current by merging delivery batches into it, in delivery order.
 
-    The initial table is the current state of everything loaded before
-    ``cutover``.  Later deliveries are merged by ``(series_id, ts)``: a row
-    replaces the stored one when it is later in delivery order and is
-    inserted when the slot is absent.  The merge keeps the greatest row per
-    key, so it is order-free and idempotent; merging all later batches at
-    once gives the same table as merging them one at a time in
-    ``loaded_at`` order, and merging any batch again leaves it unchanged.
+    The table starts as the current state of everything loaded before
+    ``cutover`` (epoch 0).  The later deliveries are merged a month of
+    deliveries at a time, in ``loaded_at`` order: each merge writes the
+    latest row per ``(series_id, ts)`` of its batches as the next epoch of
+    the table's changelog, and the table is the latest row per key across
+    epochs -- a row replaces the stored one when it is later in delivery
+    order and is inserted when the slot is absent.  Merging the last month a
+    second time rewrites the same epoch and leaves the table unchanged.
     """
-    feed = read_feed(spark, data_dir)
     cut = F.lit(cutover).cast("timestamp_ntz")
-    initial = feed_ops.current_readings(feed.where(F.col("loaded_at") < cut))
-    later = feed.where(F.col("loaded_at") >= cut)
-    return feed_ops.upsert_readings(initial, later)
+    write_epoch(feed_ops.current_readings(feed.where(F.col("loaded_at") < cut)), table_root, 0)
+    later = feed.where(F.col("loaded_at") >= cut).withColumn("_round", F.trunc(F.to_date("loaded_at"), "month"))
+    # One row per delivery month: bounded by the calendar, not by the feed.
+    rounds = [r["_round"] for r in later.select("_round").distinct().orderBy("_round").collect()]
+    for epoch, month in enumerate(rounds, start=1):
+        batch = later.where(F.col("_round") == F.lit(month)).drop("_round")
+        write_epoch(feed_ops.current_readings(batch), table_root, epoch)
+    if rounds:
+        last = later.where(F.col("_round") == F.lit(rounds[-1])).drop("_round")
+        write_epoch(feed_ops.current_readings(last), table_root, len(rounds))
+    return clean_series_table(spark, table_root)
+
+
+def merge_series_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table built from the initial load and every later delivery merged into it."""
+    return merge_deliveries(spark, read_feed(spark, data_dir), fresh_dir(spark, "merged_series") + "/clean")
 
 
 def regularize_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,77 @@
+"""A model store keyed by what a model was trained on.
+
+A fitted multi-step model is kept under ``<root>/<key>``, where the key is a
+hash of the input files (path, size and modification time of every file,
+listed through the Hadoop file system so any storage works) and of the
+training parameters.  A job that needs the model for the same data and
+parameters loads it instead of fitting the 96 regressors again; a change to
+any input file or parameter gives a new key.  Models are written to a
+temporary path and renamed into place, so a reader never sees half a model.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def data_fingerprint(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """``(file, size, modification time)`` of every file under the given paths."""
+    entries = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            entries.append((path, -1, -1))
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(entries)
+
+
+def model_key(spark: SparkSession, inputs: list[str], params: dict) -> str:
+    payload = json.dumps({"inputs": data_fingerprint(spark, inputs), "params": params}, sort_keys=True, default=str)
+    return hashlib.sha256(payload.encode()).hexdigest()[:24]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, f"{path}/metadata")
+    return bool(fs.exists(hpath))
+
+
+def publish(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Write the model beside its final path, then move it into place in one rename."""
+    staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
+    model.write().save(staging)
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, path)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        # Another job stored the same model first; drop this run's own copy.
+        fs.delete(src, True)
+
+
+def fitted_or_stored(
+    spark: SparkSession, root: str, key: str, fit: Callable[[], PipelineModel], refit: bool = False
+) -> tuple[PipelineModel, str, bool]:
+    """The stored model for ``key``, or a new fit that is then stored; returns (model, path, was_fitted)."""
+    path = f"{root.rstrip('/')}/{key}"
+    if not refit and exists(spark, path):
+        return PipelineModel.load(path), path, False
+    model = fit()
+    if refit and exists(spark, path):
+        model.write().overwrite().save(path)
+    else:
+        publish(spark, model, path)
+    return model, path, True
