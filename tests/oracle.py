@@ -20,8 +20,10 @@ def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if v is None or v is pd.NA or v is pd.NaT or v is np.ma.masked:
         return None
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, (np.floating,)):
