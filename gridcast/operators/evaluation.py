@@ -67,14 +67,17 @@ def grid_with_naive(grid: DataFrame, block_slots: int | None = DEFAULT_BLOCK_SLO
 def align_forecasts(current: DataFrame, grid_naive: DataFrame) -> DataFrame:
     """Pair each forecast with the actual of its target slot (and last week's value there).
 
-    Forecasts whose target slot is not on the series' grid are dropped.
+    Forecasts whose target slot is not on the series' grid are dropped.  A
+    grid without ``value_lag_672`` gives a null ``y_naive`` and spares the
+    window pass when the naive forecast is not needed.
     Output: ``series_id, model, origin_ts, h, y_pred, y_true, y_naive, zone_id``.
     """
     targets = current.select(
         *FORECAST_KEYS, "y_pred", shift_slots("origin_ts", F.col("h")).alias("ts")
     )
+    naive = F.col(NAIVE_LAG) if NAIVE_LAG in grid_naive.columns else F.lit(None).cast("double")
     actuals = grid_naive.select(
-        "series_id", "ts", "zone_id", F.col("value").alias("y_true"), F.col(NAIVE_LAG).alias("y_naive")
+        "series_id", "ts", "zone_id", F.col("value").alias("y_true"), naive.alias("y_naive")
     )
     return targets.join(actuals, ["series_id", "ts"], "inner").select(
         *FORECAST_KEYS, "y_pred", "y_true", "y_naive", "zone_id"

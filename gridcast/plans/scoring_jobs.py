@@ -19,14 +19,15 @@ from gridcast.sources.tables import FORECAST_SCHEMA, fresh_dir, read_feed, read_
 BACKTEST_WEEK = ("2023-12-24 00:00:00", "2023-12-31 00:00:00")
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: str, naive: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Current forecasts and the grid; with ``naive`` the grid also carries last week's value."""
     current = ev.current_forecasts(read_forecasts(spark, data_dir))
-    grid = ev.grid_with_naive(regularize_grid(read_feed(spark, data_dir)))
-    return current, grid
+    grid = regularize_grid(read_feed(spark, data_dir))
+    return current, (ev.grid_with_naive(grid) if naive else grid.select("series_id", "zone_id", "ts", "value"))
 
 
-def _pairs(spark: SparkSession, data_dir: str, trim: int = HORIZON) -> DataFrame:
-    current, grid = _inputs(spark, data_dir)
+def _pairs(spark: SparkSession, data_dir: str, trim: int = HORIZON, naive: bool = True) -> DataFrame:
+    current, grid = _inputs(spark, data_dir, naive)
     return ev.scored_pairs(current, grid, trim)
 
 
@@ -43,23 +44,23 @@ def trim_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current forecast paired with the actual value of its target slot."""
-    current, grid = _inputs(spark, data_dir)
+    current, grid = _inputs(spark, data_dir, naive=False)
     return ev.align_forecasts(current, grid).select(*ev.FORECAST_KEYS, "y_pred", "y_true")
 
 
 def mae_overall_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast MAE per series and model over all origins and steps."""
-    return ev.mae_overall(_pairs(spark, data_dir))
+    return ev.mae_overall(_pairs(spark, data_dir, naive=False))
 
 
 def mae_by_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast MAE per series, model and step."""
-    return ev.mae_by_horizon(_pairs(spark, data_dir))
+    return ev.mae_by_horizon(_pairs(spark, data_dir, naive=False))
 
 
 def relative_mae_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast MAE as a percentage of the mean actual load."""
-    return ev.relative_mae(_pairs(spark, data_dir))
+    return ev.relative_mae(_pairs(spark, data_dir, naive=False))
 
 
 def error_reduction_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def horizon_error_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_mae_by_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast error per supply zone, model and step."""
-    return ev.zone_mae_by_horizon(_pairs(spark, data_dir))
+    return ev.zone_mae_by_horizon(_pairs(spark, data_dir, naive=False))
 
 
 def stitch_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
