@@ -29,6 +29,24 @@ from gridcast.functions.calendar import slot_number
 DEFAULT_BLOCK_SLOTS = 8 * 672
 
 
+def with_block_copies(df: DataFrame, ts: str, behind: int, ahead: int, block_slots: int) -> DataFrame:
+    """Add ``_home`` (the row's own block) and one row per ``_block`` that needs it (narrow, no shuffle)."""
+    if behind > block_slots or ahead > block_slots:
+        raise ValueError("block_slots must cover the window's reach behind and ahead")
+    slot = slot_number(ts)
+    home: Column = F.floor(slot / block_slots)
+    offset = slot - home * block_slots
+    targets = [home]
+    if behind > 0:
+        targets.append(F.when(offset >= block_slots - behind, home + 1))
+    if ahead > 0:
+        targets.append(F.when(offset < ahead, home - 1))
+    out = df.withColumn("_home", home)
+    if len(targets) == 1:
+        return out.withColumn("_block", F.col("_home"))
+    return out.withColumn("_block", F.explode(F.array_compact(F.array(*targets))))
+
+
 @dataclass
 class Blocked:
     """A DataFrame spread over time blocks, with the window to use on it."""
@@ -54,24 +72,13 @@ def spread_over_blocks(
     With ``block_slots=None`` the window is partitioned by ``keys`` only (one
     partition per series), which is simpler and fine for short series.
     """
+    if "_block" in df.columns and "_home" in df.columns:
+        # Already spread (for example by ``blocked_grid``) with enough reach.
+        return Blocked(df, Window.partitionBy(*keys, "_block").orderBy(ts))
     if block_slots is None:
         out = df.withColumn("_home", F.lit(0)).withColumn("_block", F.lit(0))
         return Blocked(out, Window.partitionBy(*keys).orderBy(ts))
-    if behind > block_slots or ahead > block_slots:
-        raise ValueError("block_slots must cover the window's reach behind and ahead")
-    slot = slot_number(ts)
-    home: Column = F.floor(slot / block_slots)
-    offset = slot - home * block_slots
-    targets = [home]
-    if behind > 0:
-        targets.append(F.when(offset >= block_slots - behind, home + 1))
-    if ahead > 0:
-        targets.append(F.when(offset < ahead, home - 1))
-    out = df.withColumn("_home", home)
-    if len(targets) == 1:
-        out = out.withColumn("_block", F.col("_home"))
-    else:
-        out = out.withColumn("_block", F.explode(F.array_compact(F.array(*targets))))
+    out = with_block_copies(df, ts, behind, ahead, block_slots)
     # An input already partitioned by the series key would satisfy the window
     # as it is and keep each series in one task; the explicit exchange on
     # (keys, block) is what spreads one long series over many tasks.

@@ -61,7 +61,8 @@ def trim_tail(current: DataFrame, n: int = HORIZON) -> DataFrame:
 
 def grid_with_naive(grid: DataFrame, block_slots: int | None = DEFAULT_BLOCK_SLOTS) -> DataFrame:
     """The grid with the value one week earlier (``value_lag_672``) on every row."""
-    return with_lags(grid.select("series_id", "zone_id", "ts", "value"), [WEEK_SLOTS], block_slots=block_slots)
+    cols = ["series_id", "zone_id", "ts", "value"] + [c for c in ("_block", "_home") if c in grid.columns]
+    return with_lags(grid.select(*cols), [WEEK_SLOTS], block_slots=block_slots)
 
 
 def align_forecasts(current: DataFrame, grid_naive: DataFrame) -> DataFrame:

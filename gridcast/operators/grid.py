@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import slot_number
+from gridcast.operators.blocks import DEFAULT_BLOCK_SLOTS, with_block_copies
 from gridcast.sources.feed import current_readings, nan_to_null
 
 def quarter_hour() -> F.Column:
@@ -118,6 +119,62 @@ def regularize_grid(
     return grid_from_current(current_readings(readings), series_spans(feed), start, end, keep_span)
 
 
+#: The widest reach any window operator needs: a week behind, a day ahead.
+FULL_REACH = {"behind": 672, "ahead": 96}
+
+
+def blocked_grid(
+    feed: DataFrame, behind: int = 672, ahead: int = 96, block_slots: int = DEFAULT_BLOCK_SLOTS
+) -> DataFrame:
+    """The complete grid already spread over time blocks, built with one large shuffle.
+
+    Generated grid slots and raw feed rows are unioned, copied into the
+    neighbouring blocks that need them (``behind``/``ahead`` slots of
+    overlap), shuffled once by ``(series_id, block)``, and reduced to one row
+    per slot in place: the slot's current value (latest ``loaded_at``, then
+    larger ``batch_id``; NaN is null) and whether it was delivered.  The
+    result keeps that partitioning, so the window operators of
+    :mod:`gridcast.operators.windows` and :mod:`gridcast.operators.features`
+    run on it without another exchange.  Columns: ``series_id, zone_id, ts,
+    value, delivered, first_ts, last_ts, _block, _home``.
+    """
+    reach = max(block_slots, behind, ahead)
+    spans = series_spans(feed)
+    slots = _grid_slots(spans, None, None).select(
+        "series_id",
+        "zone_id",
+        "ts",
+        "first_ts",
+        "last_ts",
+        F.lit(None).cast("double").alias("value"),
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+        F.lit(None).cast("bigint").alias("batch_id"),
+        F.lit(0).alias("_delivery"),
+    )
+    rows = feed.select(
+        "series_id",
+        F.lit(None).cast("string").alias("zone_id"),
+        "ts",
+        F.lit(None).cast("timestamp_ntz").alias("first_ts"),
+        F.lit(None).cast("timestamp_ntz").alias("last_ts"),
+        nan_to_null("value").alias("value"),
+        "loaded_at",
+        "batch_id",
+        F.lit(1).alias("_delivery"),
+    )
+    spread = with_block_copies(slots.unionByName(rows), "ts", behind, ahead, reach)
+    spread = spread.repartition(F.col("series_id"), F.col("_block"))
+    order = F.struct("_delivery", "loaded_at", "batch_id")
+    return spread.groupBy("series_id", "_block", "ts").agg(
+        F.max("zone_id").alias("zone_id"),
+        F.max_by("value", order).alias("value"),
+        (F.max("_delivery") == 1).alias("delivered"),
+        F.max("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.max("_home").alias("_home"),
+    ).select("series_id", "zone_id", "ts", "value", "delivered", "first_ts", "last_ts", "_block", "_home")
+
+
 def grid_completeness_report(feed: DataFrame) -> DataFrame:
     """Per series: span, slots, delivered, missing, null values, exact repeats, revisions.
 

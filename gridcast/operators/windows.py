@@ -114,7 +114,7 @@ def seasonal_fill(
         F.coalesce(F.col(value), source).alias(value),
         (F.col(value).isNull() & source.isNotNull()).alias("was_filled"),
     )
-    return b.home(out).select(*grid.columns, "was_filled")
+    return b.home(out).select(*[c for c in grid.columns if c not in ("_block", "_home")], "was_filled")
 
 
 def seasonal_fill_until_stable(

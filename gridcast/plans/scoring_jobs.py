@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from gridcast import HORIZON
 from gridcast.operators import evaluation as ev
-from gridcast.operators.grid import regularize_grid
+from gridcast.operators.grid import blocked_grid, regularize_grid
 from gridcast.sources.feed import current_readings
 from gridcast.sources.forecast_store import read_bundle, write_bundle
 from gridcast.sources.tables import FORECAST_SCHEMA, fresh_dir, read_feed, read_forecasts, table_path
@@ -22,8 +22,13 @@ BACKTEST_WEEK = ("2023-12-24 00:00:00", "2023-12-31 00:00:00")
 def _inputs(spark: SparkSession, data_dir: str, naive: bool = True) -> tuple[DataFrame, DataFrame]:
     """Current forecasts and the grid; with ``naive`` the grid also carries last week's value."""
     current = ev.current_forecasts(read_forecasts(spark, data_dir))
-    grid = regularize_grid(read_feed(spark, data_dir))
-    return current, (ev.grid_with_naive(grid) if naive else grid.select("series_id", "zone_id", "ts", "value"))
+    feed = read_feed(spark, data_dir)
+    if naive:
+        grid = ev.grid_with_naive(blocked_grid(feed, behind=672, ahead=0)).select(
+            "series_id", "zone_id", "ts", "value", ev.NAIVE_LAG
+        )
+        return current, grid
+    return current, regularize_grid(feed).select("series_id", "zone_id", "ts", "value")
 
 
 def _pairs(spark: SparkSession, data_dir: str, trim: int = HORIZON, naive: bool = True) -> DataFrame:

@@ -13,7 +13,7 @@ from gridcast import HORIZON, SPLIT_TS, WEEK_SLOTS
 from gridcast.operators import features as feat
 from gridcast.operators import windows as win
 from gridcast.operators.blocks import spread_over_blocks
-from gridcast.operators.grid import grid_completeness_report, missing_slot_runs, regularize_grid
+from gridcast.operators.grid import blocked_grid, grid_completeness_report, missing_slot_runs, regularize_grid
 from gridcast.operators.naive import naive_error_by_horizon
 from gridcast.operators.profiles import calendar_slice
 from gridcast.sources import feed as feed_ops
@@ -77,8 +77,7 @@ def missing_slot_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps filled once from the same slot one week earlier."""
-    grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
-    return win.seasonal_fill(grid)
+    return win.seasonal_fill(blocked_grid(read_feed(spark, data_dir))).select("series_id", "ts", "value", "was_filled")
 
 
 def seasonal_fill_until_stable_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,32 +88,29 @@ def seasonal_fill_until_stable_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def lag_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values 1, 4, 96 and 672 quarter hours earlier on every grid row."""
-    grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
-    return win.with_lags(grid)
+    lagged = win.with_lags(blocked_grid(read_feed(spark, data_dir)))
+    return lagged.select("series_id", "ts", "value", *[f"value_lag_{k}" for k in win.DEFAULT_LAGS])
 
 
 def rolling_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the previous hour and of the previous day, the current slot excluded."""
-    grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
-    return win.with_rolling_means(grid).drop("value")
+    rolled = win.with_rolling_means(blocked_grid(read_feed(spark, data_dir)))
+    return rolled.select("series_id", "ts", *[f"value_rollmean_{n}" for n in win.DEFAULT_ROLLING])
 
 
 def horizon_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 96 future values of every origin with a full horizon, in long form."""
-    grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
-    return win.horizon_targets_long(grid)
+    return win.horizon_targets_long(blocked_grid(read_feed(spark, data_dir)))
 
 
 def seasonal_naive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-slot-last-week forecasts for every test origin and step."""
-    grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
-    return win.seasonal_naive(grid)
+    return win.seasonal_naive(blocked_grid(read_feed(spark, data_dir)))
 
 
 def naive_horizon_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong last week's value is at each of the next 96 quarter hours, per series."""
-    grid = regularize_grid(read_feed(spark, data_dir), keep_span=True)
-    return naive_error_by_horizon(grid.select("series_id", "ts", "value", "first_ts", "last_ts"))
+    return naive_error_by_horizon(blocked_grid(read_feed(spark, data_dir)))
 
 
 def calendar_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +125,7 @@ def cyclic_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 model features of every grid slot."""
-    grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
-    return feat.temporal_features(grid)
+    return feat.temporal_features(blocked_grid(read_feed(spark, data_dir)))
 
 
 def period_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,5 +176,4 @@ def missing_report(grid: DataFrame, split_ts: str = SPLIT_TS, horizon: int = HOR
 
 def missing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: slots still missing after the weekly fill, and training rows without a first target."""
-    grid = regularize_grid(read_feed(spark, data_dir)).select("series_id", "ts", "value")
-    return missing_report(grid)
+    return missing_report(blocked_grid(read_feed(spark, data_dir)))
