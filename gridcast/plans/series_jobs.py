@@ -77,7 +77,7 @@ def missing_slot_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps filled once from the same slot one week earlier."""
-    return win.seasonal_fill(blocked_grid(read_feed(spark, data_dir))).select("series_id", "ts", "value", "was_filled")
+    return win.seasonal_fill(blocked_grid(read_feed(spark, data_dir), ahead=0)).select("series_id", "ts", "value", "was_filled")
 
 
 def seasonal_fill_until_stable_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,19 +88,19 @@ def seasonal_fill_until_stable_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def lag_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values 1, 4, 96 and 672 quarter hours earlier on every grid row."""
-    lagged = win.with_lags(blocked_grid(read_feed(spark, data_dir)))
+    lagged = win.with_lags(blocked_grid(read_feed(spark, data_dir), ahead=0))
     return lagged.select("series_id", "ts", "value", *[f"value_lag_{k}" for k in win.DEFAULT_LAGS])
 
 
 def rolling_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the previous hour and of the previous day, the current slot excluded."""
-    rolled = win.with_rolling_means(blocked_grid(read_feed(spark, data_dir)))
+    rolled = win.with_rolling_means(blocked_grid(read_feed(spark, data_dir), behind=96, ahead=0))
     return rolled.select("series_id", "ts", *[f"value_rollmean_{n}" for n in win.DEFAULT_ROLLING])
 
 
 def horizon_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 96 future values of every origin with a full horizon, in long form."""
-    return win.horizon_targets_long(blocked_grid(read_feed(spark, data_dir)))
+    return win.horizon_targets_long(blocked_grid(read_feed(spark, data_dir), behind=0, ahead=96))
 
 
 def seasonal_naive_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def cyclic_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 model features of every grid slot."""
-    return feat.temporal_features(blocked_grid(read_feed(spark, data_dir)))
+    return feat.temporal_features(blocked_grid(read_feed(spark, data_dir), ahead=0))
 
 
 def period_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
