@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import profiles as pr
 from gridcast.operators import zones as zn
 from gridcast.operators.features import period_means
-from gridcast.operators.grid import missing_slot_runs, regularize_grid
+from gridcast.operators.grid import blocked_grid, missing_slot_runs, regularize_grid
 from gridcast.operators.windows import seasonal_fill
 from gridcast.sources.feed import current_readings
 from gridcast.sources.tables import fresh_dir, read_catalog, read_feed, read_zones
@@ -28,6 +28,10 @@ def filled_grid(feed: DataFrame, start: str | None = None, end: str | None = Non
     The grid is built from seven days before ``start`` so every slot in the
     range still sees its fill source; the extra week is cut afterwards.
     """
+    if start is None and end is None:
+        # Whole history: build the grid already spread over time blocks, so the
+        # fill runs without another exchange.
+        return seasonal_fill(blocked_grid(feed, ahead=0)).select("series_id", "ts", "value", "was_filled")
     if start is None:
         return seasonal_fill(regularize_grid(feed, end=end).select("series_id", "ts", "value"))
     lead_in = (dt.datetime.fromisoformat(start) - dt.timedelta(days=7)).strftime("%Y-%m-%d %H:%M:%S")
