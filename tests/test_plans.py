@@ -34,3 +34,25 @@ def test_windows_are_partitioned_by_time_block(spark, small_dir):
 def test_period_filter_reaches_the_scan(spark, small_dir):
     text = plan_text(profile_jobs.profile_hourly_job(spark, small_dir))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts" in text
+
+
+def test_current_readings_combine_before_the_shuffle(spark, small_dir):
+    from gridcast.plans import series_jobs as sj
+
+    text = plan_text(sj.current_readings_job(spark, small_dir))
+    assert "partial_max_by" in text
+
+
+def test_hot_slot_keeps_the_latest_delivery(spark):
+    import datetime as dt
+
+    from gridcast.sources.feed import current_readings
+    from gridcast.sources.tables import FEED_SCHEMA
+
+    # Made-up feed: one slot delivered thousands of times, as a hot key would be.
+    ts = dt.datetime(2023, 1, 1)
+    rows = [("hot", "Z", ts, float(i), None, None, ts + dt.timedelta(minutes=i % 500), i) for i in range(5000)]
+    rows += [("cold", "Z", ts, 1.0, None, None, ts, 1)]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA).repartition(8)
+    got = {r.series_id: (r.value, r.batch_id) for r in current_readings(feed).collect()}
+    assert got == {"hot": (4999.0, 4999), "cold": (1.0, 1)}
