@@ -8,10 +8,14 @@ undelivered one is null.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from gridcast import HORIZON
 from gridcast.operators import evaluation as ev
-from gridcast.operators.grid import blocked_grid, regularize_grid
+from gridcast.operators.grid import regularize_grid
 from gridcast.sources.feed import current_readings
 from gridcast.sources.forecast_store import read_bundle, write_bundle
 from gridcast.sources.tables import FORECAST_SCHEMA, fresh_dir, read_feed, read_forecasts, table_path
@@ -19,16 +23,30 @@ from gridcast.sources.tables import FORECAST_SCHEMA, fresh_dir, read_feed, read_
 BACKTEST_WEEK = ("2023-12-24 00:00:00", "2023-12-31 00:00:00")
 
 
+def forecast_range(current: DataFrame) -> tuple[str, str] | None:
+    """The feed range scoring needs: a week before the first origin to past the last target slot.
+
+    One tiny aggregate (two timestamps and a step count) is read back, so the
+    grid can be limited to that range with a filter that reaches the Parquet
+    scan: scoring a few weeks of forecasts never reads years of readings.
+    """
+    bounds = current.agg(F.min("origin_ts"), F.max("origin_ts"), F.max("h")).first()
+    if bounds is None or bounds[0] is None:
+        return None
+    first, last, steps = bounds[0], bounds[1], int(bounds[2] or 0)
+    start = first - dt.timedelta(days=7, minutes=15)
+    end = last + dt.timedelta(minutes=15 * (steps + 2))
+    return start.strftime("%Y-%m-%d %H:%M:%S"), end.strftime("%Y-%m-%d %H:%M:%S")
+
+
 def _inputs(spark: SparkSession, data_dir: str, naive: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Current forecasts and the grid; with ``naive`` the grid also carries last week's value."""
+    """Current forecasts and the grid over the forecasts' range; with ``naive`` also last week's value."""
     current = ev.current_forecasts(read_forecasts(spark, data_dir))
     feed = read_feed(spark, data_dir)
-    if naive:
-        grid = ev.grid_with_naive(blocked_grid(feed, behind=672, ahead=0)).select(
-            "series_id", "zone_id", "ts", "value", ev.NAIVE_LAG
-        )
-        return current, grid
-    return current, regularize_grid(feed).select("series_id", "zone_id", "ts", "value")
+    bounds = forecast_range(current)
+    grid = regularize_grid(feed) if bounds is None else regularize_grid(feed, start=bounds[0], end=bounds[1])
+    grid = grid.select("series_id", "zone_id", "ts", "value")
+    return current, (ev.grid_with_naive(grid) if naive else grid)
 
 
 def _pairs(spark: SparkSession, data_dir: str, trim: int = HORIZON, naive: bool = True) -> DataFrame:
@@ -123,8 +141,11 @@ def validate_backtest(
     from the written table, so the evaluation reads what was kept.
     """
     saved = spark.read.schema(FORECAST_SCHEMA).parquet(forecasts_path)
-    grid = ev.grid_with_naive(regularize_grid(feed))
-    backtest = ev.backtest_table(ev.stitch_forecasts(ev.current_forecasts(saved), w), grid)
+    current = ev.current_forecasts(saved)
+    bounds = forecast_range(current)
+    grid = regularize_grid(feed) if bounds is None else regularize_grid(feed, start=bounds[0], end=bounds[1])
+    grid = ev.grid_with_naive(grid.select("series_id", "zone_id", "ts", "value"))
+    backtest = ev.backtest_table(ev.stitch_forecasts(current, w), grid)
     path = f"{out_dir}/backtest"
     backtest.write.mode("overwrite").partitionBy("model").parquet(path)
     written = spark.read.parquet(path)
@@ -139,7 +160,12 @@ def validate_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_forecast_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write current forecasts with aligned actuals partitioned by model, and read the table back."""
     current = ev.current_forecasts(read_forecasts(spark, data_dir))
-    actuals = current_readings(read_feed(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    bounds = forecast_range(current)
+    if bounds is not None:
+        ts = F.col("ts")
+        feed = feed.where((ts >= F.lit(bounds[0]).cast("timestamp_ntz")) & (ts < F.lit(bounds[1]).cast("timestamp_ntz")))
+    actuals = current_readings(feed)
     out = fresh_dir(spark, "forecast_bundle")
     write_bundle(current, actuals, out)
     return read_bundle(spark, out).select(
