@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.expressions import let
 
-#: Cells in each part of a fingerprint, and how much larger each further attempt is.
-PART_CELLS, GROWTH = 5, 3
+#: Cells in each part of a fingerprint, and how many more each further attempt has.
+PART_CELLS, MORE_CELLS = 5, 6
 #: Digests of both versions that share a table, about, when they are compared.
-SECTION_DIGESTS = 8
-_ATTEMPTS, _ROUNDS = 6, 10
+SECTION_DIGESTS = 6
+_ATTEMPTS, _ROUNDS = 8, 8
 #: A paragraph ends at a line feed, or at the end of a sentence before a word that begins with one of these.
 _BREAK = r"\n+|(?<=[.!?])[ \t]+(?=[A-DÀ-ÄT])"
 _CELL = "struct<n: int, keys: bigint, checks: bigint>"
@@ -82,7 +82,7 @@ def _peeled(cells: Column, places: Column, part: Column) -> Column:
 def _resolved(old: Column, new: Column) -> Column:
     """The difference of two small sets, from tables that grow until one can be resolved."""
     attempt = lambda part: let(_places(part), lambda places: _peeled(F.zip_with(sketch(old, part), sketch(new, part), _minus), places, part))
-    part = lambda k: (F.pow(F.lit(float(GROWTH)), k) * PART_CELLS).cast("long")
+    part = lambda k: (k * MORE_CELLS + PART_CELLS).cast("long")
     retry = lambda done, k: F.when(done.isNotNull(), done).otherwise(let(part(k), attempt))
     return F.aggregate(F.sequence(F.lit(0), F.lit(_ATTEMPTS - 1)), F.lit(None).cast(f"array<{_CELL}>"), retry)
 
