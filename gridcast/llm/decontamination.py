@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.expressions import let
+from gridcast.llm.storage import stored
 
 SHINGLE_WORDS = 5
 #: Bits in which the fingerprints of a window and an item may differ, and the similarity that counts as a leak.
 RADIUS, LEAST_SIMILARITY = 11, 0.8
 #: Most bytes of the table that tells which shingles may occur in the benchmark.
-_TABLE_BYTES = 1 << 21
+_TABLE_BYTES = 1 << 20
 _PROBES = 2
 _GAP = r"[^\p{L}\p{N}]+"
 
@@ -73,7 +74,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int =
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).withColumn("shingles", F.array_distinct(_shingles(F.col("words")))).where(F.size("shingles") > 0)
     common = items.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("items"))
     n_items, n_shingles = items.count(), common.count()
-    size = min(_TABLE_BYTES, 1 << max(10, math.ceil(math.log2(200 * _PROBES * n_shingles + 1))))
+    size = min(_TABLE_BYTES, 1 << max(10, math.ceil(math.log2(12 * _PROBES * n_shingles + 1))))
     table = bytearray(size)
     for row in common.select(F.explode(F.array(*(_slot(F.col("shingle"), p, size) for p in range(_PROBES)))).alias("slot")).distinct().toLocalIterator():
         table[row["slot"]] = 1
@@ -88,22 +89,28 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int =
     sizes = F.array(*map(F.lit, lengths)) if lengths else F.array().cast("array<int>")
     starts = lambda n: F.array_distinct(F.concat(begins, F.transform(ends, lambda e: F.greatest(e - n, F.lit(0)))))
     windows = F.flatten(F.transform(sizes, lambda n: F.transform(starts(n), lambda i: F.struct(i.alias("start"), n.alias("size")))))
-    cut = found.select("doc_id", "words", F.explode(windows).alias("w")).select("doc_id", "w.start", "w.size", F.slice("words", F.col("w.start") + 1, F.col("w.size")).alias("words"))
-    cut = cut.withColumn("shingles", F.array_distinct(_shingles(F.col("words")))).withColumn("print", simhash(F.col("words")))
-
-    blocks = lambda df, *keep: df.select(*keep, F.inline(_blocks(F.col("print"), radius)))
+    # Shingles that no item has weigh most, so of a similar window's shingles at least that share is in the table.
+    inside = lambda w: F.size(F.filter("at", lambda i: i.between(w["start"], w["start"] + w["size"] - SHINGLE_WORDS)))
+    likely = F.filter(windows, lambda w: inside(w) >= least * (w["size"] - SHINGLE_WORDS + 1))
+    cut = found.select("doc_id", "words", F.explode(likely).alias("w")).select("doc_id", "w.start", "w.size", F.slice("words", F.col("w.start") + 1, F.col("w.size")).alias("words"))
+    cut = stored(cut.withColumn("window", F.xxhash64("words")), "windows")
+
+    # A passage that many texts share is compared once.
+    distinct = cut.groupBy("window", "size").agg(F.first("words").alias("words"))
+    distinct = distinct.select("window", "size", F.array_distinct(_shingles(F.col("words"))).alias("shingles"), simhash(F.col("words")).alias("own"))
+    blocks = lambda df, fingerprint: df.select("*", F.inline(_blocks(F.col(fingerprint), radius)))
     sought = items.select("item_id", F.size("words").alias("size"), F.col("shingles").alias("sought"), simhash(F.col("words")).alias("print"))
-    near = blocks(cut, "doc_id", "start", "size", "shingles", F.col("print").alias("own")).join(blocks(sought, "item_id", "size", "sought", "print"), ["size", "block", "bits"])
+    near = blocks(stored(distinct, "fingerprints"), "own").join(blocks(sought, "print"), ["size", "block", "bits"])
     near = near.where(F.bit_count(F.col("own").bitwiseXOR(F.col("print"))) <= radius)
-    near = near.groupBy("doc_id", "item_id", "start", "size").agg(F.first("shingles").alias("shingles"), F.first("sought").alias("sought"))
+    near = near.groupBy("window", "size", "item_id").agg(F.first("shingles").alias("shingles"), F.first("sought").alias("sought"))
 
     weight = F.log(F.lit(1.0 + n_items) / F.col("items")) + 1
     weights = common.select("shingle", weight.alias("weight"))
-    either = near.select("doc_id", "item_id", "start", "size", F.explode(F.array_union("shingles", "sought")).alias("shingle"), F.col("shingles").alias("x"), F.col("sought").alias("y"))
+    either = near.select("window", "size", "item_id", F.explode(F.array_union("shingles", "sought")).alias("shingle"), F.col("shingles").alias("x"), F.col("sought").alias("y"))
     shared = F.array_contains("x", F.col("shingle")) & F.array_contains("y", F.col("shingle"))
-    either = either.select("doc_id", "item_id", "start", "size", "shingle", shared.alias("shared")).join(weights, "shingle", "left")
-    unseen = F.lit(math.log(1.0 + n_items) + 1)
-    w = F.coalesce("weight", unseen)
-    similar = either.groupBy("doc_id", "item_id", "start", "size").agg((F.sum(F.when(F.col("shared"), w).otherwise(0.0)) / F.sum(w)).alias("similarity")).where(F.col("similarity") >= least - 1e-9)
+    weighed = either.select("window", "size", "item_id", "shingle", shared.alias("shared")).join(weights, "shingle", "left")
+    w = F.coalesce("weight", F.lit(math.log(1.0 + n_items) + 1))
+    similar = weighed.groupBy("window", "size", "item_id").agg((F.sum(F.when(F.col("shared"), w).otherwise(0.0)) / F.sum(w)).alias("similarity"))
+    leaks = cut.select("doc_id", "start", "size", "window").join(similar.where(F.col("similarity") >= least - 1e-9), ["window", "size"])
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start"), F.col("size").alias("words"))).alias("best")
-    return similar.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("start"), "best.words")
+    return leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("start"), "best.words")
