@@ -78,12 +78,16 @@ def _digests(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cell keys of each set for every band in which it can have a partner, and their offsets."""
+    """Cell keys of each set for every band in which it can have a partner, and their offsets.
+
+    There are a few cells more than similar sets can differ in. A set with fewer empty cells than that shares a
+    filled one with every partner, so its empty cells, which unrelated sets share too, are left out.
+    """
     edges, size = _bands(), np.diff(first)
     band = lambda n: np.searchsorted(edges, n, side="right") - 1
     most = edges[1:] - 1
-    n_cells = np.append(_most_apart(most, 100 * most // percent, percent) + 1, 1)
-    n_cells[n_cells == 1] = 0  # such small sets are similar only if equal
+    apart = np.append(_most_apart(most, 100 * most // percent, percent), 0)
+    n_cells = np.where(apart > 0, apart + 2 + apart // 12, 0)  # sets that can't be apart are similar only if equal
     highest, lowest = band(np.maximum(size, 1)), band(np.maximum(-(-percent * size // 100), 1))
     keys, owners = [], []
     for down in range(int((highest - lowest).max(initial=0)) + 1):
@@ -97,8 +101,11 @@ def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
         np.bitwise_xor.at(sketch, start[text] + (mix(values) % cells[text].astype(np.uint64)).astype(np.int64), values)
         owner = np.repeat(np.arange(len(size)), cells)
         place = (np.arange(start[-1]) - start[owner] + (own[owner] << 40)).astype(np.uint64)
-        keys.append(mix(sketch ^ mix(place)))
-        owners.append(owner)
+        empty = sketch == 0
+        needed = np.bincount(owner[empty], minlength=len(size)) >= cells - apart[own]
+        keep = ~empty | needed[owner]
+        keys.append(mix(sketch ^ mix(place))[keep])
+        owners.append(owner[keep])
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
     return np.concatenate(keys)[order].view(np.int64), np.searchsorted(owners[order], np.arange(len(size) + 1))
@@ -112,6 +119,16 @@ def _parities(shingles: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return list(out.view(np.int64))
 
 
+def _digester(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, words, first in hashed_words(batch["text"]):
+                shingles, first = shingle_sets(words, first, width)
+                yield pa.record_batch([batch["doc_id"][a:b], pa.array(np.diff(first), _LONG), *map(pa.array, _digests(shingles, first))], names=["doc_id", "n", "d1", "d2"])
+
+    return run
+
+
 def _sketcher(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,12 +208,12 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     texts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     longs = ", ".join(f"{c} long" for c in ("row", "doc_id", "n", "d1", "d2", *_PARITY))
     texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
-    rows = stored(texts.mapInArrow(_sketcher(width, percent), f"{longs}, cells array<long>"), "sketches")
+    sketches = texts.mapInArrow(_sketcher(width, percent), f"{longs}, cells array<long>")
 
     same = [F.first(c).alias(c) for c in ("n", *_PARITY, "cells")]  # equal in all rows of a set
-    nodes = rows.where("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *same)
+    nodes = sketches.where("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *same)
     nodes = stored(nodes, "sets")
-    keys = nodes.select("node", F.explode("cells").alias("key"))
+    keys = nodes.select("node", F.explode("cells").alias("key")).repartition("key")  # serves the count and the join
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     members = stored(keys.join(shared, "key", "left_semi").join(nodes.select("node", "n", *_PARITY), "node"), "members")
 
@@ -225,5 +242,6 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     groups = nodes.select("d1", "d2", "node", "first_id", "copies").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = groups.join(names, "root").select("d1", "d2", "component_id", "copies")
-    out = rows.select("doc_id", "n", "d1", "d2").join(named, ["d1", "d2"], "left")
+    rows = texts.select("doc_id", "text").mapInArrow(_digester(width), "doc_id long, n long, d1 long, d2 long")
+    out = rows.join(named, ["d1", "d2"], "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), F.coalesce("copies", F.lit(1)).alias("copies"))
