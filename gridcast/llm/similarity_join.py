@@ -104,7 +104,7 @@ def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
         empty = sketch == 0
         needed = np.bincount(owner[empty], minlength=len(size)) >= cells - apart[own]
         keep = ~empty | needed[owner]
-        keys.append(mix(sketch ^ mix(place))[keep])
+        keys.append(mix(sketch ^ mix(place))[keep] >> np.uint64(16))  # 48 bits; a chance match only costs a comparison
         owners.append(owner[keep])
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
@@ -213,8 +213,8 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     same = [F.first(c).alias(c) for c in ("n", *_PARITY, "cells")]  # equal in all rows of a set
     nodes = sketches.where("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *same)
     nodes = stored(nodes, "sets")
-    keys = nodes.select("node", F.explode("cells").alias("key")).repartition("key")  # serves the count and the join
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
+    keys = nodes.select("node", F.explode("cells").alias("key"))
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
     members = stored(keys.join(shared, "key", "left_semi").join(nodes.select("node", "n", *_PARITY), "node"), "members")
 
     needed = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "d1", "d2")
