@@ -50,7 +50,7 @@ def shingle_sets(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.n
     whole = np.full(len(words), np.uint64(width), np.uint64)
     for k in range(width - 1, -1, -1):
         shifted = np.zeros(len(words), np.uint64)
-        shifted[: len(words) - k] = words[k:] if k else words
+        shifted[: max(len(words) - k, 0)] = words[k:]
         whole = mix(whole + shifted)
     text = np.repeat(np.arange(len(n_words)), n_words)
     keep = np.arange(len(words)) + width <= first[1:][text]
