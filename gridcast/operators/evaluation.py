@@ -325,6 +325,7 @@ def publisher_forecast_error(current: DataFrame) -> DataFrame:
 
     Each forecast is scored against the current reading of its slot; a slot
     counts for a forecast when both are present (NaN counts as missing).
+    Relative errors divide by the mean reading over those same slots.
     """
     value = F.col("value")
     rows = current.select(
@@ -340,10 +341,11 @@ def publisher_forecast_error(current: DataFrame) -> DataFrame:
         F.avg(da_err).alias("mae_day_ahead"),
         F.count(sd_err).alias("n_same_day"),
         F.avg(sd_err).alias("mae_same_day"),
-        F.avg(F.when(F.col("_da").isNotNull() | F.col("_sd").isNotNull(), value)).alias("mean_value"),
+        F.avg(F.when(da_err.isNotNull(), value)).alias("mean_day_ahead"),
+        F.avg(F.when(sd_err.isNotNull(), value)).alias("mean_same_day"),
     )
     return agg.select(
         "*",
-        percent_of("mae_day_ahead", "mean_value").alias("rel_mae_day_ahead"),
-        percent_of("mae_same_day", "mean_value").alias("rel_mae_same_day"),
+        percent_of("mae_day_ahead", "mean_day_ahead").alias("rel_mae_day_ahead"),
+        percent_of("mae_same_day", "mean_same_day").alias("rel_mae_same_day"),
     )

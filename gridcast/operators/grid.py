@@ -50,6 +50,9 @@ def _grid_slots(spans: DataFrame, start: str | None, end: str | None) -> DataFra
     days = bounded.where(F.col("_lo") <= F.col("_hi")).select(
         "*", F.explode(F.sequence(F.to_date("_lo"), F.to_date("_hi"))).alias("_day")
     )
+    # The few span rows would otherwise stay in one task, which then makes every slot.
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = days.repartition(tasks, "series_id", F.trunc("_day", "month"))
     slots = days.select(
         "series_id",
         "zone_id",

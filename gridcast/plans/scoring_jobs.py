@@ -148,7 +148,7 @@ def validate_backtest(
     backtest = ev.backtest_table(ev.stitch_forecasts(current, w), grid)
     path = f"{out_dir}/backtest"
     backtest.write.mode("overwrite").partitionBy("model").parquet(path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(backtest.schema).parquet(path)  # else a model named 001 would read as 1
     return ev.backtest_scores(written)
 
 

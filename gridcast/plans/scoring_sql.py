@@ -143,10 +143,11 @@ a AS (
   SELECT series_id,
          count(abs(da - value)) AS n_day_ahead, avg(abs(da - value)) AS mae_day_ahead,
          count(abs(sd - value)) AS n_same_day, avg(abs(sd - value)) AS mae_same_day,
-         avg(CASE WHEN da IS NOT NULL OR sd IS NOT NULL THEN value END) AS mean_value
+         avg(CASE WHEN da IS NOT NULL THEN value END) AS mean_day_ahead,
+         avg(CASE WHEN sd IS NOT NULL THEN value END) AS mean_same_day
   FROM r GROUP BY series_id
 )
-SELECT *, CASE WHEN mean_value <> 0 THEN 100 * mae_day_ahead / mean_value END AS rel_mae_day_ahead,
-          CASE WHEN mean_value <> 0 THEN 100 * mae_same_day / mean_value END AS rel_mae_same_day
+SELECT *, CASE WHEN mean_day_ahead <> 0 THEN 100 * mae_day_ahead / mean_day_ahead END AS rel_mae_day_ahead,
+          CASE WHEN mean_same_day <> 0 THEN 100 * mae_same_day / mean_same_day END AS rel_mae_same_day
 FROM a
 """

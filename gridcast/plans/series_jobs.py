@@ -147,14 +147,15 @@ def calendar_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_report(grid: DataFrame, split_ts: str = SPLIT_TS, horizon: int = HORIZON) -> DataFrame:
     """Per series: slots still null after the weekly fill, and training rows without a first target.
 
-    A training row has no first target when the next slot's value is null or
+    A training row has no first target when the next slot is null after the fill or
     when it is among the series' last ``horizon`` slots (no targets at all).
     Both facts come from one window pass; the fill and the lead share it.
     """
     b = spread_over_blocks(grid, ["series_id"], behind=WEEK_SLOTS, ahead=horizon)
     w = b.window
     filled = F.coalesce(F.col("value"), F.lag("value", WEEK_SLOTS).over(w))
-    no_first = F.lead("value", 1).over(w).isNull() | F.lead("ts", horizon).over(w).isNull()
+    next_filled = F.coalesce(F.lead("value", 1).over(w), F.lag("value", WEEK_SLOTS - 1).over(w))
+    no_first = next_filled.isNull() | F.lead("ts", horizon).over(w).isNull()
     rows = b.home(
         b.df.select(
             "series_id",

@@ -218,10 +218,11 @@ WHERE year(ts) = 2022 AND month(ts) = 7 AND (day(ts) - 1) // 7 + 1 = 3
 
 MISSING_REPORT_SQL = f"""{BASE},
 filled AS (
-  SELECT g.series_id, g.ts, g.rn, g.nrows, coalesce(g.value, p.value) AS fv, nx.value AS next_value
+  SELECT g.series_id, g.ts, g.rn, g.nrows, coalesce(g.value, p.value) AS fv, coalesce(nx.value, np.value) AS next_value
   FROM grid g
   LEFT JOIN grid p ON p.series_id = g.series_id AND p.rn = g.rn - 672
   LEFT JOIN grid nx ON nx.series_id = g.series_id AND nx.rn = g.rn + 1
+  LEFT JOIN grid np ON np.series_id = g.series_id AND np.rn = g.rn - 671
 )
 SELECT series_id, count(*) AS n_rows,
   count(*) FILTER (WHERE fv IS NULL) AS n_missing,
