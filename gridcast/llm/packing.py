@@ -25,7 +25,7 @@ WINDOW_SEQUENCES = 32
 GROUP_TOKENS = 4_000_000
 #: Splits text as the byte-level vocabulary expects.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 _REMEMBERED_BYTES = 40
 
 
