@@ -3,7 +3,7 @@
 The library turns a metering feed (one row per delivered reading) and raw
 day-block CSV exports into clean, regular quarter-hour series, derives
 calendar, lag, rolling and horizon features from them, fits one boosted-tree
-regressor per forecast step with Spark MLlib, and scores saved forecasts
+regressor per forecast step, and scores saved forecasts
 against a same-time-last-week baseline.  Every step is a DataFrame
 transformation that works on any number of series at once.
 
