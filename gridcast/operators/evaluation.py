@@ -212,12 +212,13 @@ def stitch_forecasts(current: DataFrame, w: int = 4, horizon: int = HORIZON) ->
     )
 
 
-def backtest_table(stitched: DataFrame, grid_naive: DataFrame) -> DataFrame:
+def backtest_table(stitched: DataFrame, grid_naive: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stitched forecast, actual and last week's value side by side, for both alignments.
 
     ``align='origin'`` scores each stitched row at ``ts_origin``,
     ``align='target'`` at ``ts_target``.  Both rows come from one explode and
-    one join with the grid; values off the grid are null.
+    one join with the grid; values off the grid are null.  ``carry`` names more
+    grid columns to keep.
     """
     rows = stitched.select(
         "series_id",
@@ -231,10 +232,10 @@ def backtest_table(stitched: DataFrame, grid_naive: DataFrame) -> DataFrame:
         ).alias("_a"),
     ).select("series_id", "model", "y_pred", "_a.align", "_a.ts")
     actuals = grid_naive.select(
-        "series_id", "ts", F.col("value").alias("y_true"), F.col(NAIVE_LAG).alias("y_naive")
+        "series_id", "ts", F.col("value").alias("y_true"), F.col(NAIVE_LAG).alias("y_naive"), *carry
     )
     return rows.join(actuals, ["series_id", "ts"], "left").select(
-        "series_id", "model", "align", "ts", "y_pred", "y_true", "y_naive"
+        "series_id", "model", "align", "ts", "y_pred", "y_true", "y_naive", *carry
     )
 
 
@@ -270,6 +271,36 @@ def backtest_scores(backtest: DataFrame) -> DataFrame:
     )
 
 
+def zone_backtest_scores(backtest: DataFrame) -> DataFrame:
+    """The figures of :func:`backtest_scores` over all triples of a supply zone together, and its number of series.
+
+    Sums are taken per series first, so a zone brings one row per series to the final means.
+    """
+    keys = ["zone_id", "model", "align"]
+    per_series = (
+        backtest.where(both("y_pred", "y_true", "y_naive"))
+        .groupBy(*keys, "series_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(_abs_err("y_pred")).alias("model_error"),
+            F.sum(_abs_err("y_naive")).alias("naive_error"),
+            F.sum("y_true").alias("actual"),
+        )
+    )
+    means = per_series.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.sum("n").alias("n"),
+        (F.sum("model_error") / F.sum("n")).alias("mae_model"),
+        (F.sum("naive_error") / F.sum("n")).alias("mae_naive"),
+        (F.sum("actual") / F.sum("n")).alias("mean_actual"),
+    )
+    return means.select(
+        "*",
+        percent_of("mae_model", "mean_actual").alias("rel_mae"),
+        reduction("mae_model", "mae_naive").alias("reduction"),
+    )
+
+
 def time_slice(df: DataFrame, start: str, end: str, ts: str = "ts") -> DataFrame:
     """Half-open range ``start <= ts < end``."""
     t = F.col(ts)

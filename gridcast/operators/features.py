@@ -108,13 +108,12 @@ def training_table(
     horizon: int = HORIZON,
     keys: list[str] = KEYS,
     day_basis: str = "month",
-    purge: bool = False,
     block_slots: int | None = DEFAULT_BLOCK_SLOTS,
 ) -> DataFrame:
     """Features, the ``horizon`` future targets and the train/test label, in one window pass.
 
     Targets are built before the split, so the last ``horizon`` training rows
-    carry labels from the test period; ``purge=True`` drops those rows.
+    carry labels from the test period; :func:`reaches_test_period` finds them.
     """
     b = spread_over_blocks(grid, keys, behind=max(DEFAULT_LAGS), ahead=horizon, block_slots=block_slots)
     out = b.df.select(
@@ -125,13 +124,14 @@ def training_table(
         split_label("ts", split_ts).alias("set"),
         *_feature_exprs(b.window, day_basis),
         targets_column(b.window, "value", horizon=horizon).alias("targets"),
-        F.lead("ts", horizon).over(b.window).alias("_horizon_end"),
     )
-    table = b.home(out)
-    if purge:
-        split = F.lit(split_ts).cast("timestamp_ntz")
-        table = table.where(~((F.col("set") == "train") & (F.col("_horizon_end") >= split)))
-    return table.drop("_horizon_end")
+    return b.home(out)
+
+
+def reaches_test_period(split_ts: str = SPLIT_TS, horizon: int = HORIZON) -> F.Column:
+    """Whether a training row's last target slot lies in the test period."""
+    split = F.lit(split_ts).cast("timestamp_ntz")
+    return (F.col("ts") < split) & (F.col("ts") >= split - F.make_dt_interval(mins=F.lit(15 * horizon)))
 
 
 def period_means(grid: DataFrame, value: str = "value", week_year: str = "calendar") -> DataFrame:

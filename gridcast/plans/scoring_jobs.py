@@ -39,9 +39,9 @@ def forecast_range(current: DataFrame) -> tuple[str, str] | None:
     return start.strftime("%Y-%m-%d %H:%M:%S"), end.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def _inputs(spark: SparkSession, data_dir: str, naive: bool = True) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: str, naive: bool = True, saved: str = "forecasts") -> tuple[DataFrame, DataFrame]:
     """Current forecasts and the grid over the forecasts' range; with ``naive`` also last week's value."""
-    current = ev.current_forecasts(read_forecasts(spark, data_dir))
+    current = ev.current_forecasts(read_forecasts(spark, data_dir, saved))
     feed = read_feed(spark, data_dir)
     bounds = forecast_range(current)
     grid = regularize_grid(feed) if bounds is None else regularize_grid(feed, start=bounds[0], end=bounds[1])
@@ -157,6 +157,12 @@ def validate_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_backtest(spark, table_path(data_dir, "forecasts"), read_feed(spark, data_dir), out)
 
 
+def zone_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly-refreshed backtest of all series' short-range forecasts, pooled per supply zone."""
+    current, grid = _inputs(spark, data_dir, saved="refresh_forecasts")
+    return ev.zone_backtest_scores(ev.backtest_table(ev.stitch_forecasts(current), grid, ("zone_id",)))
+
+
 def save_forecast_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write current forecasts with aligned actuals partitioned by model, and read the table back."""
     current = ev.current_forecasts(read_forecasts(spark, data_dir))

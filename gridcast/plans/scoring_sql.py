@@ -151,3 +151,14 @@ SELECT *, CASE WHEN mean_day_ahead <> 0 THEN 100 * mae_day_ahead / mean_day_ahea
           CASE WHEN mean_same_day <> 0 THEN 100 * mae_same_day / mean_same_day END AS rel_mae_same_day
 FROM a
 """
+
+ZONE_BACKTEST_SQL = FC.replace("FROM forecasts", "FROM refresh_forecasts") + """,
+zone AS (SELECT DISTINCT series_id, zone_id FROM load_series)
+SELECT zone_id, model, align, count(DISTINCT series_id) AS n_series, count(*) AS n, avg(abs(y_pred - y_true)) AS mae_model,
+       avg(abs(y_naive - y_true)) AS mae_naive, avg(y_true) AS mean_actual,
+       CASE WHEN avg(y_true) <> 0 THEN 100 * avg(abs(y_pred - y_true)) / avg(y_true) END AS rel_mae,
+       CASE WHEN avg(abs(y_naive - y_true)) <> 0
+            THEN 100 * (1 - avg(abs(y_pred - y_true)) / avg(abs(y_naive - y_true))) END AS reduction
+FROM backtest JOIN zone USING (series_id) WHERE y_pred IS NOT NULL AND y_true IS NOT NULL AND y_naive IS NOT NULL
+GROUP BY zone_id, model, align
+"""

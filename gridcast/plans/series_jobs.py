@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridcast import HORIZON, SPLIT_TS, WEEK_SLOTS
 from gridcast.operators import features as feat
 from gridcast.operators import windows as win
+from gridcast.operators.anomalies import reading_anomalies
 from gridcast.operators.blocks import spread_over_blocks
 from gridcast.operators.grid import blocked_grid, grid_completeness_report, missing_slot_runs, regularize_grid
 from gridcast.operators.naive import naive_error_by_horizon
@@ -178,3 +179,8 @@ def missing_report(grid: DataFrame, split_ts: str = SPLIT_TS, horizon: int = HOR
 def missing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: slots still missing after the weekly fill, and training rows without a first target."""
     return missing_report(blocked_grid(read_feed(spark, data_dir)))
+
+
+def reading_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outage zeros and spikes far above the usual level of their slot of the week."""
+    return reading_anomalies(feed_ops.current_readings(read_feed(spark, data_dir)))

@@ -256,3 +256,17 @@ SELECT series_id, ts, CASE WHEN ts >= TIMESTAMP '2023-05-01 00:00:00' THEN 'test
   targets
 FROM lagged
 """
+
+TRAINING_TABLE_PURGED_SQL = f"""SELECT * FROM ({TRAINING_TABLE_SQL})
+WHERE ts < TIMESTAMP '2023-04-30 00:00:00' OR ts >= TIMESTAMP '2023-05-01 00:00:00'
+"""
+
+READING_ANOMALIES_SQL = f"""WITH {CURRENT_CTE},
+usual AS (
+  SELECT series_id, dayofweek(ts) AS d, CAST(ts AS TIME) AS t, median(value) AS usual
+  FROM current WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT c.series_id, c.ts, CASE WHEN value = 0 THEN 'zero' ELSE 'spike' END AS kind, value, usual, value / usual AS ratio
+FROM current c JOIN usual u ON u.series_id = c.series_id AND u.d = dayofweek(c.ts) AND u.t = CAST(c.ts AS TIME)
+WHERE usual > 0 AND (value = 0 OR value > 5 * usual)
+"""

@@ -69,6 +69,7 @@ ZONES_SCHEMA = T.StructType(
 SCHEMAS = {
     "load_series": FEED_SCHEMA,
     "forecasts": FORECAST_SCHEMA,
+    "refresh_forecasts": FORECAST_SCHEMA,
     "load_blocks": BLOCK_LINES_SCHEMA,
     "series_catalog": CATALOG_SCHEMA,
     "zones": ZONES_SCHEMA,
@@ -88,8 +89,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "load_series")
 
 
-def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecasts")
+def read_forecasts(spark: SparkSession, data_dir: str, name: str = "forecasts") -> DataFrame:
+    return read_table(spark, data_dir, name)
 
 
 def read_block_lines(spark: SparkSession, data_dir: str) -> DataFrame:

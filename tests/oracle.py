@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["load_series", "forecasts", "load_blocks", "series_catalog", "zones"]
+TABLES = ["load_series", "forecasts", "refresh_forecasts", "load_blocks", "series_catalog", "zones"]
 
 
 def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:

@@ -26,6 +26,7 @@ CASES = [
     ("compare_by_period", sj.compare_by_period_job, sq.COMPARE_BY_PERIOD_SQL,
      ["series_id", "model", "grain", "year", "week", "day", "hour"]),
     ("validate_backtest", sj.validate_backtest_job, sq.VALIDATE_BACKTEST_SQL, ["series_id", "model", "align"]),
+    ("zone_backtest", sj.zone_backtest_job, sq.ZONE_BACKTEST_SQL, ["zone_id", "model", "align"]),
     ("save_forecast_bundle", sj.save_forecast_bundle_job, sq.SAVE_FORECAST_BUNDLE_SQL, FK),
     ("publisher_forecast_error", sj.publisher_forecast_error_job, sq.PUBLISHER_FORECAST_ERROR_SQL, ["series_id"]),
 ]

@@ -26,6 +26,7 @@ CASES = [
     ("period_means", sj.period_means_job, sq.PERIOD_MEANS_SQL, ["series_id", "ts"]),
     ("split_by_time", sj.split_by_time_job, sq.SPLIT_BY_TIME_SQL, ["series_id", "ts"]),
     ("calendar_slice", sj.calendar_slice_job, sq.CALENDAR_SLICE_SQL, ["series_id", "ts"]),
+    ("reading_anomalies", sj.reading_anomalies_job, sq.READING_ANOMALIES_SQL, ["series_id", "ts"]),
     ("missing_report", sj.missing_report_job, sq.MISSING_REPORT_SQL, ["series_id"]),
 ]
 
