@@ -1,7 +1,7 @@
 """Find passages of benchmark items in texts, in Spark expressions only.
 
-Windows as long as an item are cut from a text and summed up in 64-bit SimHash fingerprints. Fingerprints within
-the search radius agree in at least one of a few blocks of bits, which an equality join finds. The weighted
+Texts that share a telling shingle with an item are found by an equality join. Windows as long as the item are cut
+from them where they share its shingles, and summed up in 64-bit SimHash fingerprints. Fingerprints within the search radius agree in at least one of a few blocks of bits, which an equality join finds. The weighted
 similarity of the five-word shingles then decides.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.expressions import let
@@ -18,7 +18,7 @@ from gridcast.llm.storage import stored
 SHINGLE_WORDS = 5
 #: Bits in which the fingerprints of a window and an item may differ, and the similarity that counts as a leak.
 RADIUS, LEAST_SIMILARITY = 11, 0.8
-#: Most bytes of the table that tells which shingles may occur in the benchmark.
+#: Most bytes of the table that spares most shingles the join with those of the benchmark.
 _TABLE_BYTES = 1 << 20
 _PROBES = 2
 _GAP = r"[^\p{L}\p{N}]+"
@@ -65,34 +65,48 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int =
     """Rows (doc_id, item_id, similarity, start, words): the best match of each item in each text that holds it.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``. Words are runs of letters and
-    digits, lower-cased. A window can only be similar to an item if it shares one of its shingles, so windows
-    begin or end where such a run of shared shingles does; a table of bounded size tells which places to look at,
-    and texts without any are done there. A shingle weighs more the fewer items have it. ``start`` and ``words``
+    digits, lower-cased. A similar window shares at least one of the rarest shingles of its item, which an exact join
+    finds, and then lies where the text goes on like the item, or where a run of shared shingles begins or ends.
+    A table of bounded size only keeps most shingles out of that join. A shingle weighs more the fewer items have it. ``start`` and ``words``
     say where the window lies, in words. Null and empty texts match nothing; items of fewer than five words are
     too short to tell a leak and are not searched. Rows with the same id count as one text.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).withColumn("shingles", F.array_distinct(_shingles(F.col("words")))).where(F.size("shingles") > 0)
     common = items.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("items"))
     n_items, n_shingles = items.count(), common.count()
+    weight = F.log(F.lit(1.0 + n_items) / F.col("items")) + 1
+    weights = common.select("shingle", weight.alias("weight"))
+
+    # Similar windows share at least ``least`` of an item's weight: at least one of the rarest shingles that make up the rest.
+    known = items.select(F.xxhash64("words").alias("item"), F.size("words").alias("size"), _shingles(F.col("words")).alias("sought")).dropDuplicates(["item"])
+    own = Window.partitionBy("item")
+    rarer = own.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = known.select("item", F.explode(F.array_distinct("sought")).alias("shingle")).join(weights, "shingle")
+    ranked = ranked.select("item", "shingle", F.coalesce(F.sum("weight").over(rarer), F.lit(0.0)).alias("before"), F.sum("weight").over(own).alias("all"))
+    ranked = stored(ranked, "benchmark-shingles")
+    telling = stored(ranked.where(F.col("before") <= (1 - least) * F.col("all") + 1e-6).select("shingle", "item"), "telling-shingles")
+    fewest = ranked.groupBy("item").agg(F.count_if(F.col("before") < least * F.col("all") - 1e-6).alias("fewest"))
+    known = stored(known.join(fewest, "item"), "benchmark-items")
+
     size = min(_TABLE_BYTES, 1 << max(10, math.ceil(math.log2(12 * _PROBES * n_shingles + 1))))
     table = bytearray(size)
-    for row in common.select(F.explode(F.array(*(_slot(F.col("shingle"), p, size) for p in range(_PROBES)))).alias("slot")).distinct().toLocalIterator():
+    for row in telling.select(F.explode(F.array(*(_slot(F.col("shingle"), p, size) for p in range(_PROBES)))).alias("slot")).distinct().toLocalIterator():
         table[row["slot"]] = 1
     marked = F.lit(table)
     hit = lambda s: (F.substring(marked, _slot(s, 0, size) + 1, F.lit(1)) == F.lit(b"\x01")) & (F.substring(marked, _slot(s, 1, size) + 1, F.lit(1)) == F.lit(b"\x01"))
 
-    read = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    found = read.withColumn("at", F.filter(F.transform(_shingles(F.col("words")), lambda s, i: F.when(hit(s), i)), lambda i: i.isNotNull())).where(F.size("at") > 0)
+    key = F.xxhash64("text").alias("key")
+    hits = docs.select(key, F.explode(F.array_distinct(F.filter(_shingles(_words(F.col("text"))), hit))).alias("shingle"))
+    pairs = stored(hits.join(telling, "shingle").select("key", "item").distinct(), "texts-with-items")
+    found = docs.select("doc_id", "text", key).join(pairs, "key").join(known, "item").select("doc_id", "size", "sought", "fewest", _words(F.col("text")).alias("words"))
+    found = found.withColumn("at", F.filter(F.transform(_shingles(F.col("words")), lambda s, i: F.when(F.array_contains("sought", s), F.struct(i.alias("i"), (i + 1 - F.array_position("sought", s)).cast("int").alias("start")))), lambda h: h.isNotNull()))
+    found = found.withColumns({"starts": F.array_distinct("at.start"), "at": F.col("at.i")})
     begins = F.filter("at", lambda i: ~F.array_contains("at", i - 1))
-    ends = F.transform(F.filter("at", lambda i: ~F.array_contains("at", i + 1)), lambda i: i + SHINGLE_WORDS)
-    lengths = sorted(r[0] for r in items.select(F.size("words")).distinct().collect())
-    sizes = F.array(*map(F.lit, lengths)) if lengths else F.array().cast("array<int>")
-    starts = lambda n: F.array_distinct(F.concat(begins, F.transform(ends, lambda e: F.greatest(e - n, F.lit(0)))))
-    windows = F.flatten(F.transform(sizes, lambda n: F.transform(starts(n), lambda i: F.struct(i.alias("start"), n.alias("size")))))
-    # Shingles that no item has weigh most, so of a similar window's shingles at least that share is in the table.
-    inside = lambda w: F.size(F.filter("at", lambda i: i.between(w["start"], w["start"] + w["size"] - SHINGLE_WORDS)))
-    likely = F.filter(windows, lambda w: inside(w) >= least * (w["size"] - SHINGLE_WORDS + 1))
-    cut = found.select("doc_id", "words", F.explode(likely).alias("w")).select("doc_id", "w.start", "w.size", F.slice("words", F.col("w.start") + 1, F.col("w.size")).alias("words"))
+    ends = F.transform(F.filter("at", lambda i: ~F.array_contains("at", i + 1)), lambda i: i + SHINGLE_WORDS - F.col("size"))
+    starts = F.array_distinct(F.transform(F.concat("starts", begins, ends), lambda i: F.greatest(i, F.lit(0))))
+    inside = lambda start: F.size(F.filter("at", lambda i: i.between(start, start + F.col("size") - SHINGLE_WORDS)))
+    likely = F.filter(starts, lambda start: inside(start) >= F.col("fewest"))
+    cut = found.select("doc_id", "words", "size", F.explode(likely).alias("start")).select("doc_id", "start", "size", F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
     cut = stored(cut.withColumn("window", F.xxhash64("words")), "windows")
 
     # A passage that many texts share is compared once.
@@ -104,8 +118,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int =
     near = near.where(F.bit_count(F.col("own").bitwiseXOR(F.col("print"))) <= radius)
     near = near.groupBy("window", "size", "item_id").agg(F.first("shingles").alias("shingles"), F.first("sought").alias("sought"))
 
-    weight = F.log(F.lit(1.0 + n_items) / F.col("items")) + 1
-    weights = common.select("shingle", weight.alias("weight"))
     either = near.select("window", "size", "item_id", F.explode(F.array_union("shingles", "sought")).alias("shingle"), F.col("shingles").alias("x"), F.col("sought").alias("y"))
     shared = F.array_contains("x", F.col("shingle")) & F.array_contains("y", F.col("shingle"))
     weighed = either.select("window", "size", "item_id", "shingle", shared.alias("shared")).join(weights, "shingle", "left")
