@@ -8,6 +8,8 @@ frees further ones. If some remain, larger tables are tried. All of it is made o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ PART_CELLS, MORE_CELLS = 5, 6
 #: Digests of both versions that share a table, about, when they are compared.
 SECTION_DIGESTS = 6
 _ATTEMPTS, _ROUNDS = 8, 8
-#: A paragraph ends at a line feed, or at the end of a sentence before a word that begins with one of these.
-_BREAK = r"\n+|(?<=[.!?])[ \t]+(?=[A-DÀ-ÄT])"
+#: A paragraph ends at a line feed or a sentence end: a full stop before a space, or one of a script without spaces.
+_BREAK = r"\n+|(?<=[.!?…։؟۔।॥။።។][\"'”’»)\]]?)[ \t\u00A0]+|(?<=[。！？｡])(?![」』”’）])|(?<=[。！？｡][」』”’）])"
 _CELL = "struct<n: int, keys: bigint, checks: bigint>"
 
 
@@ -90,17 +92,23 @@ def _resolved(old: Column, new: Column) -> Column:
 def differing_digests(old: Column, new: Column) -> Column:
     """Digests in only one of two sets: ``n`` is 1 for those of ``old`` and -1 for those of ``new``.
 
-    Large sets are parted by their digests into sections of a few, each with a table of its own, so the work grows
-    with the text. Null only if every attempt fails, which takes digests that share their cells in all tables.
+    Large sets are parted by their digests into sections of a few, each with a table of its own. They are parted twice,
+    as each section has to look through all of the set it is taken from. Null only if every attempt fails, which takes
+    digests that share their cells in all tables.
     """
     sections = F.ceil((F.size(old) + F.size(new) + 1) / SECTION_DIGESTS).cast("long")
+    outer = F.ceil(F.sqrt(sections)).cast("long")
+    own = lambda digests, over, n, k: F.filter(digests, lambda d: F.pmod(F.floor(F.shiftrightunsigned(d, 33) / over), n) == k)
+
+    def parted(old: Column, new: Column, over: Column, n: Column, use: Callable[[Column, Column], Column]) -> Column:
+        part = lambda k: let(F.struct(own(old, over, n, k).alias("old"), own(new, over, n, k).alias("new")), lambda s: use(s["old"], s["new"]))
+        return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), n - 1), part))
 
     def by_section(n: Column) -> Column:
-        own = lambda digests, k: F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, 33), n) == k)
-        section = lambda k: let(F.struct(own(old, k).alias("old"), own(new, k).alias("new")), lambda s: _resolved(s["old"], s["new"]))
-        return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), n - 1), section))
+        inner = lambda x, y: parted(x, y, n["outer"], n["inner"], _resolved)
+        return parted(old, new, F.lit(1), n["outer"], inner)
 
-    return let(sections, by_section)
+    return let(F.struct(outer.alias("outer"), F.ceil(sections / outer).cast("long").alias("inner")), by_section)
 
 
 def fingerprint(digests: Column) -> Column:

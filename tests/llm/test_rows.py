@@ -52,3 +52,9 @@ def test_versions_differ_in_the_right_paragraphs(spark):
     texts = spark.createDataFrame([("a\nb\nc", "b\nc\nd"), (None, ""), ("a\na", "a"), (long(0, 500), long(300, 900))], "old string, new string")
     rows = compare_versions(texts, "old", ["new"]).select("new_likeness", F.size("new_removed"), F.size("new_added"), F.expr("old_fingerprint = new_fingerprint")).collect()
     assert [tuple(r) for r in rows] == [(0.5, 1, 1, False), (1.0, 0, 0, True), (1.0, 0, 0, True), (200 / 900, 300, 400, False)]
+
+
+@pytest.mark.parametrize("texts", [("One is. He was. Who? it \"is.\" 5 are.", "One is. He was. Who? it \"is.\" New end."), ("一天。二天！三天？「四天。」五天。", "一天。二天！三天？「四天。」六天。"), ("Раз два. Три. Что? Где! Да.", "Раз два. Три. Что? Где! Нет.")])
+def test_versions_share_whole_sentences_of_any_script(spark, texts):
+    got = compare_versions(spark.createDataFrame([texts], "old string, new string"), "old", ["new"]).first()
+    assert (got.new_likeness, len(got.new_removed), len(got.new_added)) == (4 / 6, 1, 1)
