@@ -9,12 +9,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.llm.decontamination import find_benchmark_passages
 from gridcast.llm.queries import CONTEXT_TOKENS, read_table, vocabulary_file
 from gridcast.llm.packing import pack_documents
 from gridcast.llm.similarity_join import link_similar
-from gridcast.llm.storage import shared_folder
+from gridcast.llm.storage import shared_folder, stored
 from gridcast.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -27,12 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group linked by 80 % of their five-word shingles.
 
-    Texts without words aren't copies of each other; of rows with the same id and group, one stays. Rows with a
-    null id are kept.
+    Texts without words aren't copies of each other; of those with the same id, one stays. Rows with a null id are kept.
+    An id may stand for several texts, so rows are told apart by id and text.
     """
-    kept = link_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    keyed = docs.where("doc_id is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = link_similar(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    rows = keyed.groupBy("doc_id", "row_key").agg(F.count("*").alias("row_copies"))
+    named = rows.join(groups.select("row_key", "n_shingles", "component_id").distinct(), "row_key")
+    group = [F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"), F.when(F.col("n_shingles") == 0, F.col("doc_id")).alias("blank")]
+    kept = stored(named.groupBy(*group).agg(F.min(F.struct("doc_id", "row_key", "row_copies")).alias("first")).select("first.*"), "kept-rows")
+    found = keyed.join(kept, ["doc_id", "row_key"])
+    single = found.where("row_copies = 1").unionByName(found.where("row_copies > 1").dropDuplicates(["doc_id", "row_key"]))  # few texts are moved
+    return single.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

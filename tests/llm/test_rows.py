@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from gridcast.llm.chat import format_conversations, read_learned, read_turns
 from gridcast.llm.sharding import communication_matrix, shuffle_into_shards
 from gridcast.llm.versions import compare_versions
@@ -58,3 +59,10 @@ def test_versions_differ_in_the_right_paragraphs(spark):
 def test_versions_share_whole_sentences_of_any_script(spark, texts):
     got = compare_versions(spark.createDataFrame([texts], "old string, new string"), "old", ["new"]).first()
     assert (got.new_likeness, len(got.new_removed), len(got.new_added)) == (4 / 6, 1, 1)
+
+
+def test_near_copies_are_dropped_by_group_and_not_by_id(spark):
+    text = lambda start: " ".join(f"w{k}" for k in range(start, start + 60))
+    rows = [(1, text(0)), (2, text(0) + " end"), (2, text(100)), (2, text(100)), (3, text(100)), (4, ""), (4, ""), (5, None), (None, text(0)), (None, text(0))]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, text(0)), (2, text(100)), (4, ""), (5, None), (None, text(0)), (None, text(0))], key=str)
