@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.chat import format_conversations, read_learned, read_turns
+from gridcast.llm.conversation_repair import repair_conversations
 from gridcast.llm.decontamination import find_benchmark_passages
 from gridcast.llm.language_model import fit_language_model, score_texts
 from gridcast.llm.licences import scan_licences
+from gridcast.llm.manifest import build_manifest, proof_text, root_of, row_digest
+from gridcast.llm.mixing import mix_sources
 from gridcast.llm.packing import pack_documents
 from gridcast.llm.sharding import shuffle_into_shards
 from gridcast.llm.similarity_join import link_similar
@@ -111,3 +114,31 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_texts(docs, model)
     known = [F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity"]
     return scored.select("doc_id", _in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", *known)
+
+
+def received_rows(docs: DataFrame) -> DataFrame:
+    """Check documents as received against the manifest of the originals.
+
+    ``docs`` has the columns of documents and ``received``, the text as it arrived. A row is verified if its proof leads
+    from the digest of what arrived to the root of the manifest.
+    """
+    def leaf(text: str) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), F.col(text))
+
+    same = F.col("text").eqNullSafe(F.col("received"))
+    leaves = docs.select("doc_id", "lang", leaf("text").alias("leaf"), F.when(~same, leaf("received")).alias("other"))
+    proved = build_manifest(leaves, "leaf", "lang", "doc_id")
+    folded = proved.withColumn("folded_root", root_of(F.coalesce("other", "leaf"), F.col("proof")))
+    digest = F.sha2(proof_text(F.col("proof")), 256).alias("proof_sha256")
+    return folded.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for each of ``conversations``."""
+    lines = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return repair_conversations(turns, conversations).withColumn("repaired_sha256", F.sha2(lines, 256)).drop("repaired")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix of all sources, in the proportions 5, 2 and 1, takes of every document."""
+    return mix_sources(read_table(spark, data_dir, "documents")).documents.drop("source")
