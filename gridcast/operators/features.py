@@ -49,6 +49,9 @@ CYCLIC_FEATURES = [
     "dow_cos",
 ]
 
+#: Features in the unit of the series.
+LEVEL_FEATURES = ["value"] + [f"value_lag_{k}" for k in DEFAULT_LAGS] + [f"value_rollmean_{n}" for n in DEFAULT_ROLLING]
+
 #: The 28 model features, in model order.  The current value is a feature;
 #: period means are not (they would read the future).
 FEATURES = (

@@ -7,7 +7,6 @@ read the same tables and a schema drift fails loudly at the scan.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,14 +125,20 @@ def fresh_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+class ScratchTables:
+    """Intermediate tables of one job, in a new folder of their own; it removes only what it wrote there itself."""
 
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark, self._folder, self._written = spark, fresh_dir(spark, name), set()
 
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and read them back, which cuts their lineage."""
+        path = f"{self._folder}/{name}"
+        rows.write.parquet(path)
+        self._written.add(name)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def remove(self, name: str) -> None:
+        self._written.remove(name)
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
