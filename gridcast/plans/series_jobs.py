@@ -19,8 +19,7 @@ from gridcast.operators.naive import naive_error_by_horizon
 from gridcast.operators.profiles import calendar_slice
 from gridcast.sources import feed as feed_ops
 from gridcast.sources.tables import fresh_dir, read_feed
-from gridcast.streaming.changelog import write_epoch
-from gridcast.streaming.feed_stream import clean_series_table
+from gridcast.streaming.feed_stream import clean_table
 
 
 def current_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,29 +30,24 @@ def current_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_deliveries(
     spark: SparkSession, feed: DataFrame, table_root: str, cutover: str = "2023-01-01 00:00:00"
 ) -> DataFrame:
-    """Keep a clean table current by merging delivery batches into it, in delivery order.
-
-    The table starts as the current state of everything loaded before
-    ``cutover`` (epoch 0).  The later deliveries are merged a month of
-    deliveries at a time, in ``loaded_at`` order: each merge writes the
-    latest row per ``(series_id, ts)`` of its batches as the next epoch of
-    the table's changelog, and the table is the latest row per key across
-    epochs -- a row replaces the stored one when it is later in delivery
-    order and is inserted when the slot is absent.  Merging the last month a
-    second time rewrites the same epoch and leaves the table unchanged.
+    """Keep a clean table current by merging deliveries into it, in delivery order.
+
+    The table starts as the current state of everything loaded before ``cutover``. The later deliveries are merged as a
+    monthly job would, in ``loaded_at`` order: a row replaces the stored one when it is later in delivery order and is
+    inserted when the slot is absent. Only the months of the delivered slots are read and rewritten. The last month of
+    deliveries is merged a second time, which leaves the table unchanged.
     """
+    table = clean_table(spark, table_root)
     cut = F.lit(cutover).cast("timestamp_ntz")
-    write_epoch(feed_ops.current_readings(feed.where(F.col("loaded_at") < cut)), table_root, 0)
-    later = feed.where(F.col("loaded_at") >= cut).withColumn("_round", F.trunc(F.to_date("loaded_at"), "month"))
+    table.merge(feed_ops.current_readings(feed.where(F.col("loaded_at") < cut)), "start")
     # One row per delivery month: bounded by the calendar, not by the feed.
-    rounds = [r["_round"] for r in later.select("_round").distinct().orderBy("_round").collect()]
-    for epoch, month in enumerate(rounds, start=1):
-        batch = later.where(F.col("_round") == F.lit(month)).drop("_round")
-        write_epoch(feed_ops.current_readings(batch), table_root, epoch)
-    if rounds:
-        last = later.where(F.col("_round") == F.lit(rounds[-1])).drop("_round")
-        write_epoch(feed_ops.current_readings(last), table_root, len(rounds))
-    return clean_series_table(spark, table_root)
+    loaded = feed.where(F.col("loaded_at") >= cut).select(F.trunc("loaded_at", "month").alias("month")).distinct()
+    months = sorted(r.month for r in loaded.collect())
+    for number, month in enumerate([*months, *months[-1:]]):
+        start = F.lit(month).cast("timestamp_ntz")
+        delivered = feed.where((F.col("loaded_at") >= F.greatest(start, cut)) & (F.col("loaded_at") < start + F.expr("interval 1 month")))
+        table.merge(feed_ops.current_readings(delivered), f"{number}-{month}")
+    return table.read()
 
 
 def merge_series_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,26 +63,3 @@ def current_readings(feed: DataFrame) -> DataFrame:
         "loaded_at",
         "batch_id",
     )
-
-
-def upsert_readings(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a delivery batch into a clean table keyed by ``(series_id, ts)``.
-
-    A batch row replaces the stored row when it is later in delivery order and
-    is inserted when the slot is absent.  Because the merge keeps the greatest
-    row per key, it is idempotent: merging the same batch again changes
-    nothing, and batches may be merged in any order with the same result.
-    """
-    cols = FEED_COLUMNS
-    both = target.select(*cols).unionByName(batch.select(*cols))
-    merged = latest_per_key(both, ["series_id", "ts"], DELIVERY_ORDER, [c for c in cols if c not in ("series_id", "ts")])
-    return merged.select(
-        "series_id",
-        "zone_id",
-        "ts",
-        nan_to_null("value").alias("value"),
-        "forecast_day_ahead",
-        "forecast_same_day",
-        "loaded_at",
-        "batch_id",
-    )
