@@ -9,6 +9,7 @@ join on cells therefore finds every similar pair, and the exact similarity decid
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from gridcast.llm.words import hashed_words, mix
 
 #: Bits of the filter that keeps the shingle sets of unneeded documents from being shuffled (1 MB).
 FILTER_BITS = 1 << 23
-#: Members of a cell's group that all others are first compared with.
+#: Members of a cell's group that the others may first be compared with.
 CENTRES = 8
+#: Pairs for each set that are compared in full at a time.
+PAIRS_PER_SET = 3
 _BAND_RATIO = 1.5
 _PARITY = ("p0", "p1", "p2", "p3")
 _LONG = pa.int64()
@@ -173,11 +176,15 @@ def _filter_of(nodes: DataFrame) -> bytes:
     return bits.tobytes()
 
 
+def _flipped(x: str, y: str) -> Column:
+    """Parity bits in which two sets differ: about as many as the shingles in only one of them, and never more."""
+    return sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in _PARITY), F.lit(0))
+
+
 def _may_link(x: str, y: str, percent: int) -> Column:
     """Whether sizes and parity bits allow the similarity. No similar pair is refused."""
     a, b = F.col(f"{x}.n"), F.col(f"{y}.n")
-    flipped = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in _PARITY), F.lit(0))
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * flipped <= (100 - percent) * (a + b))
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * _flipped(x, y) <= (100 - percent) * (a + b))
 
 
 def _pair(x: str, y: str) -> list[Column]:
@@ -185,10 +192,20 @@ def _pair(x: str, y: str) -> list[Column]:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose exact similarity is high enough."""
+    """The stored pairs whose exact similarity is high enough.
+
+    Each pair takes a whole set along. So they are checked in parts of a few pairs per set, and what is on its way at a time
+    stays in proportion to the sets, however many pairs there are.
+    """
     of = lambda end: sets.select(F.col("node").alias(end), F.col("shingles").alias(f"s{end}"))
     both = F.size(F.array_intersect("sa", "sb"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
+    parts = max(1, -(-pairs.count() // max(1, PAIRS_PER_SET * sets.count())))
+    found = []
+    for part in range(parts):
+        some = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == part)
+        alike = some.join(of("a"), "a").join(of("b"), "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both))
+        found.append(stored(alike.select("a", "b"), "links", last_use=True))
+    return reduce(DataFrame.union, found)
 
 
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -201,8 +218,8 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     ``copies`` (rows with the same set). Null and empty texts have no shingles and no links, so their
     component is their own id. Rows with a null ``doc_id`` take part but never name a component.
 
-    Equal sets count as one node throughout. In the group of a sketch cell, all members are first compared
-    with a few centres; then only pairs of different components remain, so a group of thousands of near
+    Equal sets count as one node throughout. In the groups of its sketch cells, each node is first compared with the
+    lowest and the nearest of a few centres; then only pairs of different components remain, so a group of thousands of near
     copies is never expanded to all its pairs. No pair is left out: a pair not compared is already connected.
     """
     texts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
@@ -212,30 +229,32 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
 
     same = [F.first(c).alias(c) for c in ("n", *_PARITY, "cells")]  # equal in all rows of a set
     nodes = sketches.where("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *same)
-    nodes = stored(nodes, "sets")
-    keys = nodes.select("node", F.explode("cells").alias("key"))
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    members = stored(keys.join(shared, "key", "left_semi").join(nodes.select("node", "n", *_PARITY), "node"), "members")
+    nodes = stored(nodes, "sets", last_use=True)
+    keys = nodes.select("node", F.explode("cells").alias("key")).repartition("key")  # moved once, for the count and the join
+    shared = keys.groupBy("key").agg(F.count("node").alias("n")).where("n > 1").select("key")
+    members = stored(keys.join(shared, "key", "left_semi").join(nodes.select("node", "n", *_PARITY), "node"), "members", last_use=True)
 
     needed = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "d1", "d2")
     sets = texts.select("text").mapInArrow(_set_maker(width, _filter_of(needed)), "d1 long, d2 long, shingles array<long>")
-    sets = stored(sets.groupBy("d1", "d2").agg(F.first("shingles").alias("shingles")).join(needed, ["d1", "d2"]).select("node", "shingles"), "shingles")
+    sets = stored(sets.groupBy("d1", "d2").agg(F.first("shingles").alias("shingles")).join(needed, ["d1", "d2"]).select("node", "shingles"), "shingles", last_use=True)
 
     whole = F.struct("node", "n", *_PARITY)
     centres = members.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("lane")).agg(F.min(whole).alias("c")).select("key", "c.*")
     near = members.alias("x").join(centres.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
-    tested = stored(near.select(*_pair("x", "y")).distinct(), "pairs")
-    links = stored(_verified(tested, sets, percent), "links")
+    # Of its centres, a node is compared with the lowest one, which it shares with most of its group, and the nearest one.
+    partners = near.select(*_pair("x", "y"), _flipped("x", "y").alias("flipped")).groupBy("b").agg(F.min("a").alias("lowest"), F.min_by("a", "flipped").alias("nearest"))
+    tested = stored(partners.select(F.explode(F.array_distinct(F.array("lowest", "nearest"))).alias("a"), "b"), "pairs", last_use=True)
+    links = _verified(tested, sets, percent)
     found = connected_components(links)
 
     labelled = members.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     per_root = labelled.groupBy("key", "root").agg(F.count("*").alias("size"))
     split = per_root.groupBy("key").agg(F.max_by("root", "size").alias("main"), F.count("*").alias("roots")).where("roots > 1").select("key", "main")
-    open_ = stored(labelled.join(split, "key"), "open")
+    open_ = stored(labelled.join(split, "key"), "open", last_use=True)
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
     rest = open_.where("root != main").alias("x").join(open_.alias("y"), apart & _may_link("x", "y", percent))
     rest = rest.select(*_pair("x", "y")).distinct().join(tested, ["a", "b"], "left_anti")
-    more = stored(_verified(rest, sets, percent), "links")
+    more = _verified(stored(rest, "pairs", last_use=True), sets, percent)
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
