@@ -25,7 +25,7 @@ FILTER_BITS = 1 << 23
 #: Members of a cell's group that the others may first be compared with.
 CENTRES = 8
 #: Pairs for each set that are compared in full at a time.
-PAIRS_PER_SET = 3
+PAIRS_PER_SET = 1
 _BAND_RATIO = 1.5
 _PARITY = ("p0", "p1", "p2", "p3")
 _LONG = pa.int64()
@@ -194,7 +194,7 @@ def _pair(x: str, y: str) -> list[Column]:
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The stored pairs whose exact similarity is high enough.
 
-    Each pair takes a whole set along. So they are checked in parts of a few pairs per set, and what is on its way at a time
+    Each pair takes a whole set along. So they are checked in parts of as many pairs as there are sets, and what is on its way at a time
     stays in proportion to the sets, however many pairs there are.
     """
     of = lambda end: sets.select(F.col("node").alias(end), F.col("shingles").alias(f"s{end}"))
