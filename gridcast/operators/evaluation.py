@@ -187,18 +187,19 @@ def zone_mae_by_horizon(pairs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def stitch_forecasts(current: DataFrame, w: int = 4, horizon: int = HORIZON) -> DataFrame:
+def stitch_forecasts(current: DataFrame, w: int = 4, horizon: int = HORIZON, origins: DataFrame | None = None) -> DataFrame:
     """Chain the first ``w`` steps of every ``w``-th origin into one forecast series.
 
     Origins are numbered from 0 per series and model; origins 0, w, 2w, ...
     keep steps 1..w, so position ``origin_no + h - 1`` runs without gaps.  A
     last group may be partial.  ``ts_origin`` is origin + (h-1) quarter hours
     (the slot the hourly backtest has always been scored at), ``ts_target`` origin
-    + h quarter hours (the slot actually forecast).
+    + h quarter hours (the slot actually forecast).  Where ``current`` holds only
+    some origins, ``origins`` has all of them, for their numbers.
     """
     if w > horizon:
         raise ValueError("the refresh interval cannot exceed the forecast horizon")
-    kept = origin_numbers(current).where(F.col("origin_no") % w == 0).select("series_id", "model", "origin_ts", "origin_no")
+    kept = origin_numbers(current if origins is None else origins).where(F.col("origin_no") % w == 0).select("series_id", "model", "origin_ts", "origin_no")
     rows = current.where(F.col("h") <= w).join(kept, ["series_id", "model", "origin_ts"], "inner")
     return rows.select(
         "series_id",

@@ -121,9 +121,23 @@ def backtest_mae_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.backtest_mae(_backtest(spark, data_dir))
 
 
+def backtest_slice(saved: DataFrame, feed: DataFrame, start: str, end: str, w: int = 4) -> DataFrame:
+    """The rows of the backtest table with ``start <= ts < end``.
+
+    Reads the forecasts made from an hour before the range on, the readings of the range and of the week before it, and of
+    all other forecasts only their origins, which number the refreshes.
+    """
+    first, last = (F.lit(t).cast("timestamp_ntz") for t in (start, end))
+    near = (F.col("origin_ts") >= first - F.make_dt_interval(mins=F.lit(15 * w))) & (F.col("origin_ts") < last) & (F.col("h") <= w)
+    stitched = ev.stitch_forecasts(ev.current_forecasts(saved.where(near)), w, origins=saved)
+    week_before = (dt.datetime.fromisoformat(start) - dt.timedelta(days=7)).isoformat(" ")
+    grid = regularize_grid(feed, start=week_before, end=end).select("series_id", "zone_id", "ts", "value")
+    return ev.time_slice(ev.backtest_table(stitched, ev.grid_with_naive(grid)), start, end)
+
+
 def time_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One display week of the backtest, 24 December (included) to 31 December 2023 (excluded)."""
-    return ev.time_slice(_backtest(spark, data_dir), *BACKTEST_WEEK)
+    return backtest_slice(read_forecasts(spark, data_dir), read_feed(spark, data_dir), *BACKTEST_WEEK)
 
 
 def compare_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
