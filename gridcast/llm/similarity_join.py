@@ -2,8 +2,10 @@
 
 Every shingle of a document is XORed into one cell of a sketch, so two sketches differ in at most as
 many cells as the sets have shingles apart. A Jaccard similarity bounds that number for documents of a
-size band; with one more cell than that, similar documents agree in at least one whole cell. An equality
-join on cells therefore finds every similar pair, and the exact similarity decides.
+size band; with more cells than that, similar documents agree in at least the cells beyond it. So each
+document can leave out one cell less than those, the ones that most others share, and still meets every similar
+one in its rarest common cell. An equality join on cells therefore finds every similar pair, and the exact
+similarity decides.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
@@ -26,7 +28,11 @@ FILTER_BITS = 1 << 23
 CENTRES = 8
 #: Pairs for each set that are compared in full at a time.
 PAIRS_PER_SET = 1
+#: Cells of a band beyond those in which similar sets can differ, at most: a passage that many texts share fills so many alone.
+SPARE_CELLS = 16
 _BAND_RATIO = 1.5
+#: Low bits of a cell key that hold its band.
+_BAND_BITS = 7
 _PARITY = ("p0", "p1", "p2", "p3")
 _LONG = pa.int64()
 
@@ -80,19 +86,21 @@ def _digests(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     return tuple(mix(_sums(mix(shingles ^ np.uint64(salt)), first)).view(np.int64) for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 
 
-def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cell keys of each set for every band in which it can have a partner, and their offsets.
+def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cell keys of each set for every band in which it can have a partner, and their offsets; each set's highest band,
+    and how many cells it can do without in that band and those below.
 
-    There are a few cells more than similar sets can differ in. A set with fewer empty cells than that shares a
-    filled one with every partner, so its empty cells, which unrelated sets share too, are left out.
+    There are more cells than similar sets can differ in. A set with fewer empty cells than that surplus shares a
+    filled one with every partner, so its empty cells, which unrelated sets share too, are left out. Other empty
+    cells have negative keys.
     """
     edges, size = _bands(), np.diff(first)
     band = lambda n: np.searchsorted(edges, n, side="right") - 1
     most = edges[1:] - 1
     apart = np.append(_most_apart(most, 100 * most // percent, percent), 0)
-    n_cells = np.where(apart > 0, apart + 2 + apart // 12, 0)  # sets that can't be apart are similar only if equal
+    n_cells = np.where(apart > 0, apart + 2 + apart // 12 + np.minimum(apart, SPARE_CELLS), 0)  # sets that can't be apart are similar only if equal
     highest, lowest = band(np.maximum(size, 1)), band(np.maximum(-(-percent * size // 100), 1))
-    keys, owners = [], []
+    keys, owners, spare = [], [], []
     for down in range(int((highest - lowest).max(initial=0)) + 1):
         own = highest - down
         cells = np.where((own >= lowest) & (size > 0), n_cells[own], 0)
@@ -107,11 +115,13 @@ def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
         empty = sketch == 0
         needed = np.bincount(owner[empty], minlength=len(size)) >= cells - apart[own]
         keep = ~empty | needed[owner]
-        keys.append(mix(sketch ^ mix(place))[keep] >> np.uint64(16))  # 48 bits; a chance match only costs a comparison
+        key = mix(sketch ^ mix(place)) >> np.uint64(16) << np.uint64(_BAND_BITS)  # 48 bits; a chance match only costs a comparison
+        keys.append((key | own[owner].astype(np.uint64) | (empty.astype(np.uint64) << np.uint64(63)))[keep])
         owners.append(owner[keep])
+        spare.append(np.maximum(np.bincount(owner[keep], minlength=len(size)) - apart[own] - 1, 0))
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    return np.concatenate(keys)[order].view(np.int64), np.searchsorted(owners[order], np.arange(len(size) + 1))
+    return np.concatenate(keys)[order].view(np.int64), np.searchsorted(owners[order], np.arange(len(size) + 1)), highest, np.stack(spare, axis=1)
 
 
 def _parities(shingles: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
@@ -137,12 +147,13 @@ def _sketcher(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
         for batch in batches:
             for a, b, words, first in hashed_words(batch["text"]):
                 shingles, first = shingle_sets(words, first, width)
-                cells, starts = _cells(shingles, first, percent)
+                cells, starts, band, spare = _cells(shingles, first, percent)
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(cells))
-                columns = [*_digests(shingles, first), *_parities(shingles, first)]
+                spares = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1) * spare.shape[1], pa.int32()), pa.array(spare.ravel(), pa.int32()))
+                columns = [*_digests(shingles, first), *_parities(shingles, first), band]
                 yield pa.record_batch(
-                    [batch["row"][a:b], batch["doc_id"][a:b], pa.array(np.diff(first), _LONG), *map(pa.array, columns), lists],
-                    names=["row", "doc_id", "n", "d1", "d2", *_PARITY, "cells"],
+                    [batch["row"][a:b], batch["doc_id"][a:b], pa.array(np.diff(first), _LONG), *map(pa.array, columns), lists, spares],
+                    names=["row", "doc_id", "n", "d1", "d2", *_PARITY, "band", "cells", "spare"],
                 )
 
     return run
@@ -223,16 +234,20 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     copies is never expanded to all its pairs. No pair is left out: a pair not compared is already connected.
     """
     texts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    longs = ", ".join(f"{c} long" for c in ("row", "doc_id", "n", "d1", "d2", *_PARITY))
+    longs = ", ".join(f"{c} long" for c in ("row", "doc_id", "n", "d1", "d2", *_PARITY, "band"))
     texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
-    sketches = texts.mapInArrow(_sketcher(width, percent), f"{longs}, cells array<long>")
+    sketches = texts.mapInArrow(_sketcher(width, percent), f"{longs}, cells array<long>, spare array<int>")
 
-    same = [F.first(c).alias(c) for c in ("n", *_PARITY, "cells")]  # equal in all rows of a set
+    same = [F.first(c).alias(c) for c in ("n", *_PARITY, "band", "cells", "spare")]  # equal in all rows of a set
     nodes = sketches.where("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *same)
     nodes = stored(nodes, "sets", last_use=True)
     keys = nodes.select("node", F.explode("cells").alias("key")).repartition("key")  # moved once, for the count and the join
-    shared = keys.groupBy("key").agg(F.count("node").alias("n")).where("n > 1").select("key")
-    members = stored(keys.join(shared, "key", "left_semi").join(nodes.select("node", "n", *_PARITY), "node"), "members", last_use=True)
+    shared = keys.groupBy("key").agg(F.count("node").alias("uses")).where("uses > 1")
+    members = keys.join(shared, "key").join(nodes.select("node", "n", *_PARITY, "band", "spare"), "node")
+    own_band = F.col("key").bitwiseAND(F.lit((1 << _BAND_BITS) - 1))
+    commonest = Window.partitionBy("node", own_band).orderBy(F.col("key") >= 0, F.desc("uses"), "key")
+    members = members.withColumn("rank", F.row_number().over(commonest)).where(F.col("rank") > F.get("spare", (F.col("band") - own_band).cast("int")))
+    members = stored(members.select("node", "key", "n", *_PARITY), "members", last_use=True)
 
     needed = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "d1", "d2")
     sets = texts.select("text").mapInArrow(_set_maker(width, _filter_of(needed)), "d1 long, d2 long, shingles array<long>")
