@@ -16,8 +16,9 @@ from gridcast.llm.expressions import let
 from gridcast.llm.storage import stored
 
 SHINGLE_WORDS = 5
-#: Bits in which the fingerprints of a window and an item may differ, and the similarity that counts as a leak.
-RADIUS, LEAST_SIMILARITY = 11, 0.8
+#: Bits in which the fingerprints of a window and an item may differ, and the similarity that counts as a leak. Of windows
+#: just above that similarity, 17 bits keep 99 %, whatever the item's length.
+RADIUS, LEAST_SIMILARITY = 17, 0.8
 #: Most bytes of the table that spares most shingles the join with those of the benchmark.
 _TABLE_BYTES = 1 << 20
 _PROBES = 2
@@ -98,7 +99,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int =
     key = F.xxhash64("text").alias("key")
     hits = docs.select(key, F.explode(F.array_distinct(F.filter(_shingles(_words(F.col("text"))), hit))).alias("shingle"))
     pairs = stored(hits.join(telling, "shingle").select("key", "item").distinct(), "texts-with-items")
-    found = docs.select("doc_id", "text", key).join(pairs, "key").join(known, "item").select("doc_id", "size", "sought", "fewest", _words(F.col("text")).alias("words"))
+    found = docs.select("doc_id", "text", key).join(pairs, "key").join(known, "item").select("doc_id", "item", "size", "sought", "fewest", _words(F.col("text")).alias("words"))
     found = found.withColumn("at", F.filter(F.transform(_shingles(F.col("words")), lambda s, i: F.when(F.array_contains("sought", s), F.struct(i.alias("i"), (i + 1 - F.array_position("sought", s)).cast("int").alias("start")))), lambda h: h.isNotNull()))
     found = found.withColumns({"starts": F.array_distinct("at.start"), "at": F.col("at.i")})
     begins = F.filter("at", lambda i: ~F.array_contains("at", i - 1))
@@ -106,23 +107,24 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int =
     starts = F.array_distinct(F.transform(F.concat("starts", begins, ends), lambda i: F.greatest(i, F.lit(0))))
     inside = lambda start: F.size(F.filter("at", lambda i: i.between(start, start + F.col("size") - SHINGLE_WORDS)))
     likely = F.filter(starts, lambda start: inside(start) >= F.col("fewest"))
-    cut = found.select("doc_id", "words", "size", F.explode(likely).alias("start")).select("doc_id", "start", "size", F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
+    cut = found.select("doc_id", "item", "words", "size", F.explode(likely).alias("start")).select("doc_id", "item", "start", "size", F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
     cut = stored(cut.withColumn("window", F.xxhash64("words")), "windows")
 
-    # A passage that many texts share is compared once.
-    distinct = cut.groupBy("window", "size").agg(F.first("words").alias("words"))
-    distinct = distinct.select("window", "size", F.array_distinct(_shingles(F.col("words"))).alias("shingles"), simhash(F.col("words")).alias("own"))
+    # A passage that many texts share is compared once, with the item that its text shares telling shingles with.
+    distinct = cut.groupBy("window", "size", "item").agg(F.first("words").alias("words"))
+    distinct = distinct.select("window", "size", "item", F.array_distinct(_shingles(F.col("words"))).alias("shingles"), simhash(F.col("words")).alias("own"))
+    distinct = stored(distinct, "fingerprints")
+    sought = items.select("item_id", F.xxhash64("words").alias("item"), F.col("shingles").alias("sought"), simhash(F.col("words")).alias("print")).dropDuplicates(["item_id", "item"])
     blocks = lambda df, fingerprint: df.select("*", F.inline(_blocks(F.col(fingerprint), radius)))
-    sought = items.select("item_id", F.size("words").alias("size"), F.col("shingles").alias("sought"), simhash(F.col("words")).alias("print"))
-    near = blocks(stored(distinct, "fingerprints"), "own").join(blocks(sought, "print"), ["size", "block", "bits"])
-    near = near.where(F.bit_count(F.col("own").bitwiseXOR(F.col("print"))) <= radius)
-    near = near.groupBy("window", "size", "item_id").agg(F.first("shingles").alias("shingles"), F.first("sought").alias("sought"))
+    near = blocks(distinct.select("window", "item", "own"), "own").join(blocks(sought.select("item_id", "item", "print"), "print"), ["item", "block", "bits"])
+    near = near.where(F.bit_count(F.col("own").bitwiseXOR(F.col("print"))) <= radius).select("window", "item", "item_id").distinct()
+    near = near.join(distinct.drop("own"), ["window", "item"]).join(sought.drop("print"), ["item_id", "item"])
 
-    either = near.select("window", "size", "item_id", F.explode(F.array_union("shingles", "sought")).alias("shingle"), F.col("shingles").alias("x"), F.col("sought").alias("y"))
+    either = near.select("window", "item", "item_id", F.explode(F.array_union("shingles", "sought")).alias("shingle"), F.col("shingles").alias("x"), F.col("sought").alias("y"))
     shared = F.array_contains("x", F.col("shingle")) & F.array_contains("y", F.col("shingle"))
-    weighed = either.select("window", "size", "item_id", "shingle", shared.alias("shared")).join(weights, "shingle", "left")
+    weighed = either.select("window", "item", "item_id", "shingle", shared.alias("shared")).join(weights, "shingle", "left")
     w = F.coalesce("weight", F.lit(math.log(1.0 + n_items) + 1))
-    similar = weighed.groupBy("window", "size", "item_id").agg((F.sum(F.when(F.col("shared"), w).otherwise(0.0)) / F.sum(w)).alias("similarity"))
-    leaks = cut.select("doc_id", "start", "size", "window").join(similar.where(F.col("similarity") >= least - 1e-9), ["window", "size"])
+    similar = weighed.groupBy("window", "item", "item_id").agg((F.sum(F.when(F.col("shared"), w).otherwise(0.0)) / F.sum(w)).alias("similarity"))
+    leaks = cut.select("doc_id", "start", "size", "window", "item").join(similar.where(F.col("similarity") >= least - 1e-9), ["window", "item"])
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start"), F.col("size").alias("words"))).alias("best")
     return leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("start"), "best.words")
