@@ -3,139 +3,166 @@
 A fingerprint is an invertible Bloom lookup table: each paragraph's digest goes into one cell in each of three
 parts, and a cell keeps the number of digests and two XOR sums. Subtracting the cells of two versions leaves
 those of the differing paragraphs. Cells with a single digest give it away; taking it out of its other cells
-frees further ones. If some remain, larger tables are tried. All of it is made of Spark expressions.
+frees further ones. Pairs of versions for which some remain are compared again with larger tables.
+
+A cell is a row while tables are filled and peeled. Rows of the same text stay in one partition throughout, so
+each step is a plain aggregate without an exchange.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from gridcast.llm.expressions import let
+from gridcast.llm.storage import stored
 
-#: Cells in each part of a fingerprint, and how many more each further attempt has.
-PART_CELLS, MORE_CELLS = 5, 6
-#: Digests of both versions that share a table, about, when they are compared.
-SECTION_DIGESTS = 6
-_ATTEMPTS, _ROUNDS = 8, 8
-#: A paragraph ends at a line feed or a sentence end: a full stop before a space, or one of a script without spaces.
-_BREAK = r"\n+|(?<=[.!?…։؟۔।॥။።។][\"'”’»)\]]?)[ \t\u00A0]+|(?<=[。！？｡])(?![」』”’）])|(?<=[。！？｡][」』”’）])"
-_CELL = "struct<n: int, keys: bigint, checks: bigint>"
+#: Each part has at least 2 to the power of this many cells.
+LEAST_BITS = 3
+#: Steps in which a table is peeled, one part at a time.
+STEPS = 6
+#: A further attempt has 2 to the power of this many times the cells, or more. Empty cells take no room while tables are
+#: peeled, and the fewer digests share a cell, the fewer steps it takes.
+MORE_BITS = 3
+#: Digests whose cells one task fills and peels, about.
+TASK_DIGESTS = 500_000
+_PARTS = 3
+#: A sentence ends at a mark, closed or not. The marks of most scripts are only looked at beyond the Latin letters.
+_SENTENCE = r"([.!?[\u0589-\uFF61&&[…։؟۔।॥።။។。！？｡]]][\"'”’»)\]」』）]?)[ \t\u00A0]*"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the paragraphs of a text; none for null and blank texts."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), _BREAK), lambda p: F.trim(p) != "")
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+    """Distinct 64-bit digests of a text's lines and sentences; none for null and blank texts."""
+    parts = F.split(F.regexp_replace(F.coalesce(text, F.lit("")), _SENTENCE, "$1\n"), "\n")
+    return F.array_distinct(F.transform(F.filter(parts, lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p)))
 
 
 def _check(digest: Column) -> Column:
     return F.xxhash64(digest).bitwiseAND(F.lit(0xFFFFFFFF))
 
 
-def _places(part: Column) -> Column:
-    """For each cell of a table of three parts: which bits of a digest decide, and the remainder that it takes."""
-    place = lambda i: F.struct((F.floor(i / part) * 20).cast("int").alias("shift"), F.pmod(i, part).alias("rest"))
-    return F.transform(F.sequence(F.lit(0).cast("long"), 3 * part - 1), place)
-
-
-def _belongs(digest: Column, place: Column, part: Column) -> Column:
-    return F.pmod(F.call_function("shiftrightunsigned", digest, place["shift"]), part) == place["rest"]
-
-
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-
-
-def _cell(n: Column, keys: Column, checks: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), keys.alias("keys"), checks.alias("checks"))
-
-
-def sketch(digests: Column, part: Column) -> Column:
-    """The cells of a set of digests."""
-    fill = lambda own: _cell(F.size(own), _xor(own), _xor(F.transform(own, _check)))
-    return F.transform(_places(part), lambda at: let(F.filter(digests, lambda d: _belongs(d, at, part)), fill))
-
-
-def _minus(x: Column, y: Column) -> Column:
-    return _cell(x["n"] - y["n"], x["keys"].bitwiseXOR(y["keys"]), x["checks"].bitwiseXOR(y["checks"]))
-
+def _slot(digest: Column, part: int, cells: Column, attempt: int) -> Column:
+    """Where a digest goes in a part of ``cells`` cells, a power of two: a smaller table has the low bits of a larger one."""
+    return F.xxhash64(digest, F.lit(attempt * _PARTS + part)).bitwiseAND(cells - 1) + F.lit(part << 40)
 
-def _peeled(cells: Column, places: Column, part: Column) -> Column:
-    """Recovered digests as (n: 1 or -1, keys, checks), or null if cells remain that can't be resolved."""
-    start = F.struct(cells.alias("cells"), F.array().cast(f"array<{_CELL}>").alias("found"))
 
-    def step(state: Column, _: Column) -> Column:
-        single = lambda c: (F.abs(c["n"]) == 1) & (_check(c["keys"]) == c["checks"])
+def _part_cells(digests: Column) -> Column:
+    """Cells in each part of a text's fingerprint: more than half as many as it has digests."""
+    bits = F.greatest(F.length(F.bin(F.size(digests))) - 1, F.lit(LEAST_BITS))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bits)
 
-        def take(pure: Column) -> Column:
-            gone = lambda own: _cell(F.aggregate(own, F.lit(0), lambda n, p: n + p["n"]), _xor(F.transform(own, lambda p: p["keys"])), _xor(F.transform(own, lambda p: p["checks"])))
-            rest = F.zip_with(state["cells"], places, lambda c, at: _minus(c, let(F.filter(pure, lambda p: _belongs(p["keys"], at, part)), gone)))
-            return F.when(F.size(pure) == 0, state).otherwise(F.struct(rest.alias("cells"), F.concat(state["found"], pure).alias("found")))
 
-        return let(F.array_distinct(F.filter(state["cells"], single)), take)
+def _filled(digests: DataFrame, keys: list[str], attempt: int) -> DataFrame:
+    """The tables of rows (``keys``, cells, digest, sign)."""
+    slots = F.explode(F.array(*(_slot(F.col("digest"), part, F.col("cells"), attempt) for part in range(_PARTS))))
+    placed = digests.select(*keys, "cells", "digest", "sign", slots.alias("slot"))
+    sums = F.sum("sign").alias("n"), F.bit_xor("digest").alias("digests"), F.bit_xor(_check(F.col("digest"))).alias("checks")
+    return placed.groupBy(*keys, "cells", "slot").agg(*sums)
 
-    left = lambda c: (c["n"] != 0) | (c["keys"] != 0) | (c["checks"] != 0)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step, lambda s: F.when(~F.exists(s["cells"], left), s["found"]))
 
+def _peeled(tables: DataFrame, attempt: int) -> DataFrame:
+    """Recovered digests of each pair of versions, and whether cells remain that can't be resolved.
 
-def _resolved(old: Column, new: Column) -> Column:
-    """The difference of two small sets, from tables that grow until one can be resolved."""
-    attempt = lambda part: let(_places(part), lambda places: _peeled(F.zip_with(sketch(old, part), sketch(new, part), _minus), places, part))
-    part = lambda k: (k * MORE_CELLS + PART_CELLS).cast("long")
-    retry = lambda done, k: F.when(done.isNotNull(), done).otherwise(let(part(k), attempt))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(_ATTEMPTS - 1)), F.lit(None).cast(f"array<{_CELL}>"), retry)
-
-
-def differing_digests(old: Column, new: Column) -> Column:
-    """Digests in only one of two sets: ``n`` is 1 for those of ``old`` and -1 for those of ``new``.
-
-    Large sets are parted by their digests into sections of a few, each with a table of its own. They are parted twice,
-    as each section has to look through all of the set it is taken from. Null only if every attempt fails, which takes
-    digests that share their cells in all tables.
+    Each step takes the digests that are alone in a cell of one part out of the other parts. As a digest has one cell in
+    each part, none is taken out twice.
     """
-    sections = F.ceil((F.size(old) + F.size(new) + 1) / SECTION_DIGESTS).cast("long")
-    outer = F.ceil(F.sqrt(sections)).cast("long")
-    own = lambda digests, over, n, k: F.filter(digests, lambda d: F.pmod(F.floor(F.shiftrightunsigned(d, 33) / over), n) == k)
-
-    def parted(old: Column, new: Column, over: Column, n: Column, use: Callable[[Column, Column], Column]) -> Column:
-        part = lambda k: let(F.struct(own(old, over, n, k).alias("old"), own(new, over, n, k).alias("new")), lambda s: use(s["old"], s["new"]))
-        return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), n - 1), part))
-
-    def by_section(n: Column) -> Column:
-        inner = lambda x, y: parted(x, y, n["outer"], n["inner"], _resolved)
-        return parted(old, new, F.lit(1), n["outer"], inner)
-
-    return let(F.struct(outer.alias("outer"), F.ceil(sections / outer).cast("long").alias("inner")), by_section)
-
-
-def fingerprint(digests: Column) -> Column:
-    """The smallest table as a string; equal texts have equal ones."""
-    shown = lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["keys"]), F.hex(c["checks"]))
-    return F.array_join(F.transform(sketch(digests, F.lit(PART_CELLS).cast("long")), shown), "-")
-
-
-def likeness(old: Column, new: Column, differing: Column) -> Column:
-    """Shared paragraphs among all of both versions, from 0 to 1; 1 for two texts without any."""
-    total, apart = F.size(old) + F.size(new), F.size(differing)
-    return F.when(total == 0, F.lit(1.0)).otherwise((total - apart) / (total + apart))
+    left = F.col("found").isNotNull() | (F.col("n") != 0) | (F.col("digests") != 0) | (F.col("checks") != 0)
+    cells = tables.withColumn("found", F.lit(None).cast("long")).where(left)
+    row = lambda slot, found, n: F.struct(slot.alias("slot"), found.alias("found"), n.alias("n"), F.col("digests"), F.col("checks"))
+    for step in range(STEPS):
+        part = step % _PARTS
+        alone = F.col("found").isNull() & (F.shiftright("slot", 40) == part) & (F.abs("n") == 1) & (_check(F.col("digests")) == F.col("checks"))
+        others = [_slot(F.col("digests"), p, F.col("cells"), attempt) for p in range(_PARTS) if p != part]
+        taken = F.array(row(F.lit(-1).cast("long"), F.col("digests"), F.col("n")), *(row(slot, F.lit(None).cast("long"), -F.col("n")) for slot in others))
+        moved = cells.select("row", "version", "cells", F.inline(F.when(alone, taken).otherwise(F.array(row(F.col("slot"), F.col("found"), F.col("n"))))))
+        sums = F.sum("n").alias("n"), F.bit_xor("digests").alias("digests"), F.bit_xor("checks").alias("checks")
+        cells = moved.groupBy("row", "version", "cells", "slot", "found").agg(*sums).where(left)
+    of = lambda sign: F.array_sort(F.collect_list(F.when(F.col("n") == sign, F.col("found"))))
+    return cells.groupBy("row", "version").agg(F.bool_or(F.col("found").isNull()).alias("failed"), of(1).alias("removed"), of(-1).alias("added"))
+
+
+def _fingerprints(sets: DataFrame) -> DataFrame:
+    """For each row, the cells of every version's fingerprint that hold a digest, in order."""
+    versions = sets.select("row", F.posexplode("sets").alias("version", "digests"))
+    digests = versions.select("row", "version", _part_cells(F.col("digests")).alias("cells"), F.explode("digests").alias("digest"), F.lit(1).alias("sign"))
+    cell = F.struct("slot", "n", "digests", "checks")
+    return _filled(digests, ["row", "version"], 0).groupBy("row", "version").agg(F.first("cells").alias("cells"), F.array_sort(F.collect_list(cell)).alias("table"))
+
+
+def _subtracted(prints: DataFrame, versions: int) -> DataFrame:
+    """The first version's fingerprint minus that of each other; the larger of two is folded onto the smaller."""
+    tables = prints.groupBy("row").agg(*(F.first(F.when(F.col("version") == k, F.struct("cells", "table")), True).alias(f"v{k}") for k in range(versions)))
+    side = lambda k, sign: F.struct(F.lit(sign).alias("sign"), F.col(f"v{k}.table").alias("table"))
+    pair = lambda k: F.struct(F.lit(k).alias("version"), F.least("v0.cells", f"v{k}.cells").alias("cells"), F.array(side(0, 1), side(k, -1)).alias("sides"))
+    pairs = tables.select("row", F.inline(F.array(*map(pair, range(1, versions))))).select("row", "version", "cells", F.inline("sides"))
+    cells = pairs.select("row", "version", "cells", "sign", F.inline("table"))
+    slot = F.col("slot").bitwiseAND(F.col("cells") - 1 + F.lit(_PARTS << 40))
+    sums = F.sum(F.col("n") * F.col("sign")).alias("n"), F.bit_xor("digests").alias("digests"), F.bit_xor("checks").alias("checks")
+    return cells.withColumn("slot", slot).groupBy("row", "version", "cells", "slot").agg(*sums)
+
+
+def _differences(sets: DataFrame, prints: DataFrame, versions: int, tasks: int) -> DataFrame:
+    """``removed`` and ``added`` digests of every version that differs from the first.
+
+    The fingerprints themselves are compared first. Pairs that they can't resolve get larger tables, with other places for each
+    digest, until none is left.
+    """
+    peeled = stored(_peeled(_subtracted(prints.repartition(tasks, "row"), versions), 0), "peeled", last_use=True)
+    done, attempt = [peeled.where("not failed")], 1
+    while not (failed := peeled.where("failed").select("row", "version")).isEmpty():
+        both = sets.join(failed, "row").select("row", "version", F.get("sets", F.lit(0)).alias("old"), F.get("sets", "version").alias("new"))
+        cells = F.call_function("shiftleft", F.greatest(_part_cells(F.col("old")), _part_cells(F.col("new"))), F.lit(MORE_BITS + attempt - 1))
+        side = lambda name, sign: F.struct(F.lit(sign).alias("sign"), F.col(name).alias("digests"))
+        sides = both.repartition(tasks, "row").select("row", "version", cells.alias("cells"), F.inline(F.array(side("old", 1), side("new", -1))))
+        digests = sides.select("row", "version", "cells", "sign", F.explode("digests").alias("digest"))
+        peeled = stored(_peeled(_filled(digests, ["row", "version"], attempt), attempt), "peeled", last_use=True)
+        done.append(peeled.where("not failed"))
+        attempt += 1
+    return reduce(DataFrame.union, done)
+
+
+def _shown(table: Column) -> Column:
+    """A fingerprint as a string."""
+    cell = lambda c: F.concat_ws(".", F.hex(F.shiftright(c["slot"], 40)), F.hex(c["slot"].bitwiseAND(F.lit((1 << 40) - 1))), F.hex(c["n"]), F.hex(c["digests"]), F.hex(c["checks"]))
+    return F.array_join(F.transform(table, cell), "-")
 
 
 def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFrame:
-    """Add fingerprints of text columns, and how those of ``others`` differ from that of ``base``.
+    """Fingerprints of text columns, and how those of ``others`` differ from that of ``base``.
 
-    For each column c of ``others`` come ``c_fingerprint``, ``c_removed`` and ``c_added`` (digests of paragraphs that
-    only ``base`` or only c holds, by value) and ``c_likeness``; ``base`` gets its fingerprint. Repeated paragraphs count
-    once, and null texts are empty. Existing columns of these names are replaced.
+    A column may also hold ``paragraph_digests`` taken before. These columns are replaced, all others stay. For each column c of ``others`` come ``c_fingerprint``, ``c_removed``
+    and ``c_added`` (digests of paragraphs that only ``base`` or only c holds, by value) and ``c_likeness``, the share of
+    common paragraphs among all of both, which is 1 for two texts without any; ``base`` gets its fingerprint. Repeated
+    paragraphs count once, and null texts are empty. Existing columns of these names are replaced. Equal texts have equal
+    fingerprints, and a text without paragraphs has an empty one.
     """
     names = [base, *others]
-    out = texts.withColumns({f"_{n}_digests": paragraph_digests(F.col(n)) for n in names})
-    out = out.withColumns({f"{n}_fingerprint": fingerprint(F.col(f"_{n}_digests")) for n in names})
-    out = out.withColumns({f"_{n}_apart": differing_digests(F.col(f"_{base}_digests"), F.col(f"_{n}_digests")) for n in others})
-    side = lambda n, sign: F.array_sort(F.transform(F.filter(f"_{n}_apart", lambda c: c["n"] == sign), lambda c: c["keys"]))
-    for n in others:
-        like = likeness(F.col(f"_{base}_digests"), F.col(f"_{n}_digests"), F.col(f"_{n}_apart"))
-        out = out.withColumns({f"{n}_removed": side(n, 1), f"{n}_added": side(n, -1), f"{n}_likeness": like})
-    return out.drop(*(f"_{n}_digests" for n in names), *(f"_{n}_apart" for n in others))
+    new = {f"{n}_fingerprint" for n in names} | {f"{n}_{what}" for n in others for what in ("removed", "added", "likeness")}
+    kept = [c for c in texts.columns if c not in new and c not in names]
+    digests = lambda n: F.col(f"`{n}`") if isinstance(texts.schema[n].dataType, ArrayType) else paragraph_digests(F.col(f"`{n}`"))
+    whole = texts.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.array(*map(digests, names)).alias("sets"),
+        F.struct(F.lit(0).alias("-"), *(F.col(f"`{c}`") for c in kept)).alias("kept"),
+    )
+    whole = stored(whole, "paragraphs", last_use=True)
+    sets = whole.select("row", "sets")
+    total = sets.agg(F.sum(F.size(F.flatten("sets")))).first()[0] or 0
+    tasks = 1 + total // TASK_DIGESTS
+    prints = stored(_fingerprints(sets.repartition(tasks, "row")), "fingerprints", last_use=True)
+    apart = _differences(sets, prints, len(names), tasks)
+
+    of = lambda k, column: F.first(F.when(F.col("version") == k, F.col(column)), True)
+    shown = prints.withColumn("shown", _shown(F.col("table"))).groupBy("row").agg(*(of(k, "shown").alias(f"f{k}") for k in range(len(names))))
+    sides = apart.groupBy("row").agg(*(of(k, side).alias(f"{side}{k}") for k in range(1, len(names)) for side in ("removed", "added")))
+    found = whole.join(shown, "row", "left").join(sides, "row", "left")
+    none = F.array().cast("array<long>")
+    out = [F.col("kept")[c].alias(c) for c in kept] + [F.coalesce("f0", F.lit("")).alias(f"{base}_fingerprint")]
+    for k, name in enumerate(others, 1):
+        removed, added = F.coalesce(f"removed{k}", none), F.coalesce(f"added{k}", none)
+        both, differing = F.size(F.get("sets", F.lit(0))) + F.size(F.get("sets", F.lit(k))), F.size(removed) + F.size(added)
+        like = F.when(both == 0, F.lit(1.0)).otherwise((both - differing) / (both + differing))
+        out += [F.coalesce(f"f{k}", F.lit("")).alias(f"{name}_fingerprint"), removed.alias(f"{name}_removed"), added.alias(f"{name}_added"), like.alias(f"{name}_likeness")]
+    return found.select(*out)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -50,8 +51,8 @@ def test_communication_matrix_sums():
 
 def test_versions_differ_in_the_right_paragraphs(spark):
     long = lambda a, b: "\n".join(map(str, range(a, b)))
-    texts = spark.createDataFrame([("a\nb\nc", "b\nc\nd"), (None, ""), ("a\na", "a"), (long(0, 500), long(300, 900))], "old string, new string")
-    rows = compare_versions(texts, "old", ["new"]).select("new_likeness", F.size("new_removed"), F.size("new_added"), F.expr("old_fingerprint = new_fingerprint")).collect()
+    texts = spark.createDataFrame([(0, "a\nb\nc", "b\nc\nd"), (1, None, ""), (2, "a\na", "a"), (3, long(0, 500), long(300, 900))], "id int, old string, new string")
+    rows = compare_versions(texts, "old", ["new"]).orderBy("id").select("new_likeness", F.size("new_removed"), F.size("new_added"), F.expr("old_fingerprint = new_fingerprint")).collect()
     assert [tuple(r) for r in rows] == [(0.5, 1, 1, False), (1.0, 0, 0, True), (1.0, 0, 0, True), (200 / 900, 300, 400, False)]
 
 
@@ -61,6 +62,27 @@ def test_versions_share_whole_sentences_of_any_script(spark, texts):
     assert (got.new_likeness, len(got.new_removed), len(got.new_added)) == (4 / 6, 1, 1)
 
 
+def test_versions_against_plain_set_differences(spark):
+    draw = random.Random(5)
+    text = lambda most: "\n".join(f"p{draw.randrange(400)}" for _ in range(draw.randrange(most)))
+    pairs = [(k, text(most), text(other)) for k, (most, other) in enumerate([(2, 2), (6, 6), (40, 40), (900, 900), (900, 3)] * 60)]
+    pairs += [(k + 300, old, old + "\nnew") for k, old, _ in pairs]
+    texts = spark.createDataFrame(pairs, "row long, old string, new string").withColumn("new_added", F.lit("x"))
+    lines = lambda text: {x for x in text.split("\n") if x}
+    want = {k: (lines(old), lines(new)) for k, old, new in pairs}
+    rows = compare_versions(texts, "old", ["new"]).collect()
+    assert sorted(r.row for r in rows) == sorted(want)
+    for r in rows:
+        old, new = want[r.row]
+        assert (len(r.new_removed), len(r.new_added)) == (len(old - new), len(new - old))
+        assert r.new_likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+        assert (r.old_fingerprint == r.new_fingerprint) == (old == new)
+
+
+def test_versions_of_an_empty_table(spark):
+    assert compare_versions(spark.createDataFrame([], "old string, new string"), "old", ["new"]).collect() == []
+
+
 def test_near_copies_are_dropped_by_group_and_not_by_id(spark):
     text = lambda start: " ".join(f"w{k}" for k in range(start, start + 60))
     rows = [(1, text(0)), (2, text(0) + " end"), (2, text(100)), (2, text(100)), (3, text(100)), (4, ""), (4, ""), (5, None), (None, text(0)), (None, text(0))]
