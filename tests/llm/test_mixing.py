@@ -57,3 +57,9 @@ def test_mixes_repeat_and_empty_tables_give_nothing(spark):
     empty = mix_sources(docs.limit(0))
     assert empty.documents.count() == empty.spans.count() == 0
     assert [r.taken for r in mix_sources(docs.where("doc_id = 1002")).documents.collect()] == [0]
+
+
+def test_slots_are_never_sent_whole_to_every_task(spark, capsys):
+    mix_sources(documents(spark)).spans.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "source_key" in line and "block" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
