@@ -47,6 +47,15 @@ def with_block_copies(df: DataFrame, ts: str, behind: int, ahead: int, block_slo
     return out.withColumn("_block", F.explode(F.array_compact(F.array(*targets))))
 
 
+def spread_by(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Deal rows out by ``keys`` into all shuffle partitions of the session.
+
+    Spark joins partitions that are small when they are moved. The steps on
+    blocks widen or multiply their rows afterwards, so the number is fixed here.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @dataclass
 class Blocked:
     """A DataFrame spread over time blocks, with the window to use on it."""
@@ -82,5 +91,5 @@ def spread_over_blocks(
     # An input already partitioned by the series key would satisfy the window
     # as it is and keep each series in one task; the explicit exchange on
     # (keys, block) is what spreads one long series over many tasks.
-    out = out.repartition(*[F.col(k) for k in keys], F.col("_block"))
+    out = spread_by(out, *keys, "_block")
     return Blocked(out, Window.partitionBy(*keys, "_block").orderBy(ts))

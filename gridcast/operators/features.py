@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast import HORIZON, SPLIT_TS
 from gridcast.functions.calendar import calendar_columns, cyclic_columns
-from gridcast.operators.blocks import DEFAULT_BLOCK_SLOTS, spread_over_blocks
+from gridcast.operators.blocks import DEFAULT_BLOCK_SLOTS, spread_by, spread_over_blocks
 from gridcast.operators.windows import (
     DEFAULT_LAGS,
     DEFAULT_ROLLING,
@@ -145,10 +145,14 @@ def period_means(grid: DataFrame, value: str = "value", week_year: str = "calend
     31 December 2022 share (2022, 52); ``week_year="iso"`` uses the ISO
     week-year instead.  Every group is nested in (series, year) -- or (series,
     week-year) -- so each window partition holds at most a year of one series.
+
+    Rows are sorted once for the weeks and once in time order, in which the
+    rows of every other group lie together; a sort for each group would hold
+    the rows of a task as often.
     """
     t = F.col("ts")
     year = F.year(t)
-    wyear = year if week_year == "calendar" else F.expr("extract(YEAROFWEEK FROM ts)")
+    grains = {"year": "_y", "month": "_m", "day": "_d", "hour": "_h", "minute": "_mi"}
     df = grid.select(
         "series_id",
         "ts",
@@ -158,17 +162,15 @@ def period_means(grid: DataFrame, value: str = "value", week_year: str = "calend
         F.dayofmonth(t).alias("_d"),
         F.hour(t).alias("_h"),
         F.minute(t).alias("_mi"),
-        wyear.alias("_wy"),
+        F.expr("extract(YEAROFWEEK FROM ts)").alias("_wy"),
         F.weekofyear(t).alias("_w"),
     )
-    v = F.col(value)
-    grains = {
-        "year": ["_y"],
-        "month": ["_y", "_m"],
-        "day": ["_y", "_m", "_d"],
-        "hour": ["_y", "_m", "_d", "_h"],
-        "minute": ["_y", "_m", "_d", "_h", "_mi"],
-        "week": ["_wy", "_w"],
-    }
-    means = [F.avg(v).over(Window.partitionBy("series_id", *g)).alias(f"{value}_{name}_avg") for name, g in grains.items()]
-    return df.select("series_id", "ts", *means)
+    v, nested = F.col(value), list(grains.values())
+    week = Window.partitionBy("series_id", "_y" if week_year == "calendar" else "_wy", "_w")
+    by_week = spread_by(df, "series_id", "_y").withColumn(f"{value}_week_avg", F.avg(v).over(week))
+    in_time = spread_by(by_week, "series_id", "_y") if week_year != "calendar" else by_week
+    means = [
+        F.avg(v).over(Window.partitionBy("series_id", *nested[: k + 1])).alias(f"{value}_{name}_avg")
+        for k, name in enumerate(grains)
+    ]
+    return in_time.sortWithinPartitions("series_id", *nested).select("series_id", "ts", *means, f"{value}_week_avg")

@@ -56,3 +56,15 @@ def test_hot_slot_keeps_the_latest_delivery(spark):
     feed = spark.createDataFrame(rows, FEED_SCHEMA).repartition(8)
     got = {r.series_id: (r.value, r.batch_id) for r in current_readings(feed).collect()}
     assert got == {"hot": (4999.0, 4999), "cold": (1.0, 1)}
+
+
+def operators(df) -> list[str]:
+    """Names of all operators in a plan."""
+    return [line.lstrip(" :+-*(0123456789)").split(" ")[0] for line in plan_text(df).split("\n")]
+
+
+def test_period_means_sort_once_for_weeks_and_once_in_time(spark):
+    from gridcast.operators.features import period_means
+
+    grid = spark.createDataFrame([], "series_id string, ts timestamp_ntz, value double")
+    assert operators(period_means(grid)).count("Sort") == 2
