@@ -68,3 +68,11 @@ def test_period_means_sort_once_for_weeks_and_once_in_time(spark):
 
     grid = spark.createDataFrame([], "series_id string, ts timestamp_ntz, value double")
     assert operators(period_means(grid)).count("Sort") == 2
+
+
+def test_exports_are_sorted_once_for_all_steps(spark):
+    from gridcast.sources.day_blocks import ingest_day_blocks
+    from gridcast.sources.tables import BLOCK_LINES_SCHEMA
+
+    lines = spark.createDataFrame([], BLOCK_LINES_SCHEMA)
+    assert operators(ingest_day_blocks(lines)).count("Sort") == 1
