@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import slot_number
-from gridcast.operators.blocks import DEFAULT_BLOCK_SLOTS, with_block_copies
+from gridcast.operators.blocks import DEFAULT_BLOCK_SLOTS, spread_by, with_block_copies
 from gridcast.sources.feed import current_readings, nan_to_null
 
 def quarter_hour() -> F.Column:
@@ -51,8 +51,7 @@ def _grid_slots(spans: DataFrame, start: str | None, end: str | None) -> DataFra
         "*", F.explode(F.sequence(F.to_date("_lo"), F.to_date("_hi"))).alias("_day")
     )
     # The few span rows would otherwise stay in one task, which then makes every slot.
-    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    days = days.repartition(tasks, "series_id", F.trunc("_day", "month"))
+    days = spread_by(days, "series_id", F.trunc("_day", "month"))
     slots = days.select(
         "series_id",
         "zone_id",
@@ -166,7 +165,7 @@ def blocked_grid(
         F.lit(1).alias("_delivery"),
     )
     spread = with_block_copies(slots.unionByName(rows), "ts", behind, ahead, reach)
-    spread = spread.repartition(F.col("series_id"), F.col("_block"))
+    spread = spread_by(spread, "series_id", "_block")
     order = F.struct("_delivery", "loaded_at", "batch_id")
     return spread.groupBy("series_id", "_block", "ts").agg(
         F.max("zone_id").alias("zone_id"),

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridcast import HORIZON, SPLIT_TS, WEEK_SLOTS
+from gridcast import HORIZON, SLOT_MINUTES, SPLIT_TS, WEEK_SLOTS
 from gridcast.functions.calendar import slot_number
 from gridcast.operators.blocks import DEFAULT_BLOCK_SLOTS, spread_over_blocks
 
@@ -191,12 +191,14 @@ def seasonal_naive(
 
     ``y_naive`` for origin ``t`` and step ``h`` is the value ``h - period``
     rows after ``t``.  A horizon longer than the period would read the future
-    and is refused.  The wide vector is built on the grid, filtered to test
-    origins and only then exploded, so the 96-fold long form is never built
-    for training rows.
+    and is refused.  No origin looks further back than one period, so earlier
+    rows are left out before the windows.  The wide vector is built on the
+    rest, filtered to test origins and only then exploded.
     """
     if horizon > period:
         raise ValueError("a horizon longer than the seasonal period would read the future")
+    split = F.lit(split_ts).cast("timestamp_ntz")
+    grid = grid.where(F.col("ts") >= split - F.make_dt_interval(mins=F.lit(SLOT_MINUTES * period)))
     b = spread_over_blocks(grid, keys, behind=period - 1, ahead=horizon, block_slots=_cover(block_slots, period))
     naive = F.array(*[F.lag(value, period - h).over(b.window) for h in range(1, horizon + 1)])
     out = b.df.select(
@@ -207,7 +209,7 @@ def seasonal_naive(
         naive.alias("_naive"),
         has_full_horizon(b.window, horizon=horizon).alias("_full"),
     )
-    origins = b.home(out).where(F.col("_full") & (F.col("ts") >= F.lit(split_ts).cast("timestamp_ntz")))
+    origins = b.home(out).where(F.col("_full") & (F.col("ts") >= split))
     return origins.select(
         *keys,
         F.col("ts").alias("origin_ts"),

@@ -76,3 +76,8 @@ def test_exports_are_sorted_once_for_all_steps(spark):
 
     lines = spark.createDataFrame([], BLOCK_LINES_SCHEMA)
     assert operators(ingest_day_blocks(lines)).count("Sort") == 1
+
+
+def test_naive_forecasts_read_no_earlier_than_a_week_before_the_split(spark, small_dir):
+    text = plan_text(series_jobs.seasonal_naive_job(spark, small_dir))
+    assert "GreaterThanOrEqual(ts" in text
