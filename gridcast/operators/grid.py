@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast import SLOT_MINUTES
 from gridcast.functions.calendar import slot_number
 from gridcast.operators.blocks import DEFAULT_BLOCK_SLOTS, spread_by, with_block_copies
-from gridcast.sources.feed import current_readings, nan_to_null
+from gridcast.sources.feed import DELIVERY_ORDER, current_readings, nan_to_null
 
 def quarter_hour() -> F.Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(15))
@@ -70,6 +71,13 @@ def _grid_slots(spans: DataFrame, start: str | None, end: str | None) -> DataFra
     return slots.drop("_lo", "_hi")
 
 
+def _on_grid(ts: str, first_ts: str) -> F.Column:
+    """Whether a time is a slot of the grid that begins at ``first_ts``: the first day counts from there, others from midnight."""
+    day = F.to_date(ts).cast("timestamp_ntz")
+    after = F.timestamp_diff("MICROSECOND", F.greatest(day, F.col(first_ts)), F.col(ts))
+    return (after % F.lit(SLOT_MINUTES * 60_000_000) == 0) & (F.col(ts) <= day + one_day() - quarter_hour())
+
+
 def grid_from_current(
     current: DataFrame,
     spans: DataFrame,
@@ -182,29 +190,26 @@ def grid_completeness_report(feed: DataFrame) -> DataFrame:
 
     ``n_repeat`` counts rows that exactly copy another feed row (all copies
     after the first); ``n_revised`` counts slots delivered by two or more
-    distinct batches.  The feed is collapsed to its distinct rows once; the
-    current readings, the copy counts and the batch counts all derive from
-    that one aggregate.
+    distinct batches.  The feed is collapsed to its distinct rows once, and
+    these to one row per slot that has its current value and both counts.
+    Slots of the grid are counted where they are made; only delivered ones move.
     """
     distinct_rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    current = current_readings(distinct_rows.drop("_copies"))
-    grid = grid_from_current(current, series_spans(current), keep_span=True)
-    per_series = grid.groupBy("series_id").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.min("last_ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n_slots"),
-        F.count_if("delivered").alias("n_delivered"),
-        F.count_if(F.col("delivered") & F.col("value").isNull()).alias("n_null"),
-    )
-    per_slot = distinct_rows.groupBy("series_id", "ts").agg(
+    slots = distinct_rows.groupBy("series_id", "ts").agg(
+        F.max_by(nan_to_null("value"), F.struct(*DELIVERY_ORDER)).alias("value"),
         F.sum(F.col("_copies") - 1).alias("_repeats"),
-        F.count_distinct("batch_id").alias("_batches"),
+        (F.min("batch_id") < F.max("batch_id")).alias("_revised"),
     )
-    deliveries = per_slot.groupBy("series_id").agg(
+    spans = slots.groupBy("series_id").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
         F.sum("_repeats").alias("n_repeat"),
-        F.count_if(F.col("_batches") >= 2).alias("n_revised"),
+        F.count_if("_revised").alias("n_revised"),
     )
-    out = per_series.join(deliveries, "series_id", "left")
+    n_slots = _grid_slots(spans.withColumn("zone_id", F.lit(None)), None, None).groupBy("series_id").agg(F.count("*").alias("n_slots"))
+    delivered = slots.join(spans.select("series_id", "first_ts"), "series_id").where(_on_grid("ts", "first_ts"))
+    counts = delivered.groupBy("series_id").agg(F.count("*").alias("n_delivered"), F.count_if(F.col("value").isNull()).alias("n_null"))
+    out = spans.join(n_slots, "series_id").join(counts, "series_id")
     return out.select(
         "series_id",
         "first_ts",

@@ -81,3 +81,19 @@ def test_exports_are_sorted_once_for_all_steps(spark):
 def test_naive_forecasts_read_no_earlier_than_a_week_before_the_split(spark, small_dir):
     text = plan_text(series_jobs.seasonal_naive_job(spark, small_dir))
     assert "GreaterThanOrEqual(ts" in text
+
+
+def test_completeness_report_moves_no_undelivered_slots(spark):
+    """Slots are counted, not joined; the grid begins with the first reading and, from the next day on, at midnight."""
+    import datetime as dt
+    import re
+
+    from gridcast.operators.grid import grid_completeness_report
+    from gridcast.sources.tables import FEED_SCHEMA
+
+    times = [(1, 10, 5), (1, 10, 20), (1, 23, 50), (2, 10, 5), (9, 0, 0)]
+    feed = spark.createDataFrame([("a", "Z", t := dt.datetime(2023, 1, *at), None, None, None, t, 1) for at in times], FEED_SCHEMA)
+    report = grid_completeness_report(feed)
+    (got,) = report.collect()
+    assert (got.n_slots, got.n_delivered, got.n_null) == (55 + 96 * 7 + 1, 3, 3)
+    assert not re.search(r"Join \[series_id#\d+, ts#", plan_text(report))
