@@ -97,3 +97,13 @@ def test_completeness_report_moves_no_undelivered_slots(spark):
     (got,) = report.collect()
     assert (got.n_slots, got.n_delivered, got.n_null) == (55 + 96 * 7 + 1, 3, 3)
     assert not re.search(r"Join \[series_id#\d+, ts#", plan_text(report))
+
+
+def test_merged_deliveries_are_reduced_to_the_latest_once(spark, small_dir, tmp_path, monkeypatch):
+    from gridcast.sources.current_table import CurrentTable
+    from gridcast.sources.tables import read_feed
+
+    merged = []
+    monkeypatch.setattr(CurrentTable, "merge", lambda self, batch, name: merged.append(plan_text(batch)))
+    series_jobs.merge_deliveries(spark, read_feed(spark, small_dir), str(tmp_path))
+    assert merged and not any("Exchange" in plan for plan in merged)
